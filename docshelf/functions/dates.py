@@ -28,8 +28,8 @@ def parse_iso(s) -> Column:
     """Timestamp of an ISO 8601 date (midnight UTC) or date-time with ``Z`` or an offset; else null."""
     s = _col(s)
     with_seconds = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
-    return (F.when(s.rlike(ISO_DATE), F.try_cast(F.concat(s, F.lit("T00:00:00Z")), "timestamp"))
-            .when(s.rlike(ISO_DATE_TIME), F.try_cast(with_seconds, "timestamp")))
+    return (F.when(s.rlike(ISO_DATE), F.concat(s, F.lit("T00:00:00Z")).try_cast("timestamp"))
+            .when(s.rlike(ISO_DATE_TIME), with_seconds.try_cast("timestamp")))
 
 
 def is_iso(s) -> Column:
@@ -45,7 +45,7 @@ def parse_json_date(v) -> Column:
     v = _col(v)
     k = J.kind(v)
     millis = F.try_variant_get(v, "$", "decimal(38,6)")
-    return (F.when(k == "number", F.timestamp_millis(F.try_cast(F.floor(millis), "bigint")))
+    return (F.when(k == "number", F.timestamp_millis(F.floor(millis).try_cast("bigint")))
             .when(k == "string", parse_iso(F.variant_get(v, "$", "string"))))
 
 
@@ -74,7 +74,7 @@ def iso_millis(ts) -> Column:
 def ttl_micros(ttl) -> Column:
     """Lifetime in microseconds, or null when the text is not a whole number and one unit."""
     ttl = _col(ttl)
-    n = F.try_cast(F.regexp_extract(ttl, TTL_PATTERN, 1), "bigint")
+    n = F.regexp_extract(ttl, TTL_PATTERN, 1).try_cast("bigint")
     unit = F.regexp_extract(ttl, TTL_PATTERN, 2)
     size = F.coalesce(*[F.when(unit == u, F.lit(m)) for u, m in TTL_UNITS.items()])
     return F.when(ttl.rlike(TTL_PATTERN), F.try_multiply(n, size))

@@ -44,25 +44,59 @@ def get(v, *keys: str) -> Column:
     return F.variant_get(_col(v), key_path(*keys), "variant")
 
 
-def kind(v) -> Column:
-    """JSON kind of a variant: object, array, string, number, boolean, null; NULL when absent."""
-    t = F.schema_of_variant(_col(v))
-    return (F.when(_col(v).isNull(), None)
-            .when(t.startswith("OBJECT"), "object")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t == "STRING", "string")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t == "VOID", "null")
-            .when(t.rlike(NUMBER_TYPES), "number")
-            .otherwise("other"))
+# JSON kind of each variant schema name (the part of schema_of_variant before "<" or "(").
+KIND_OF_SCHEMA = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+                  "BIGINT": "number", "INT": "number", "SMALLINT": "number", "TINYINT": "number",
+                  "DOUBLE": "number", "FLOAT": "number", "DECIMAL": "number"}
 
 
-def is_integer(v) -> Column:
-    return F.schema_of_variant(_col(v)).rlike(INTEGER_TYPES)
+def kind(v, t: Column | None = None) -> Column:
+    """JSON kind of a variant: object, array, string, number, boolean, null; NULL when absent.
+
+    ``t`` may pass an already computed ``schema_of_variant`` of the value.
+    """
+    t = F.schema_of_variant(_col(v)) if t is None else t
+    lookup = F.create_map(*[F.lit(x) for kv in KIND_OF_SCHEMA.items() for x in kv])
+    return F.when(t.isNotNull(), F.coalesce(lookup[F.regexp_extract(t, r"^[A-Z]+", 0)], F.lit("other")))
+
+
+def is_integer(v, t: Column | None = None) -> Column:
+    return (F.schema_of_variant(_col(v)) if t is None else t).rlike(INTEGER_TYPES)
+
+
+class Value:
+    """A JSON value with its schema (``t``), kind (``k``) and string form (``s``) as columns."""
+
+    def __init__(self, x: Column, t: Column | None = None, k: Column | None = None, s: Column | None = None):
+        self.x = x
+        self.t = F.schema_of_variant(x) if t is None else t
+        self.k = kind(x, self.t) if k is None else k
+        self.s = F.try_variant_get(x, "$", "string") if s is None else s
+
+
+def staged(df, fields: dict):
+    """Decode JSON fields in separate projections; returns ``(df, {name: Value})``.
+
+    ``fields`` maps a name to ``(variant column, key path)``.  Each step is
+    its own projection, so every expression stays small enough for code
+    generation and each decoded piece is computed once per row.
+    """
+    df = df.withColumns({f"_x_{n}": get(v, *path) for n, (v, path) in fields.items()})
+    df = df.withColumns({**{f"_t_{n}": F.schema_of_variant(F.col(f"_x_{n}")) for n in fields},
+                         **{f"_s_{n}": F.try_variant_get(F.col(f"_x_{n}"), "$", "string") for n in fields}})
+    df = df.withColumns({f"_k_{n}": kind(F.col(f"_x_{n}"), F.col(f"_t_{n}")) for n in fields})
+    vals = {n: Value(F.col(f"_x_{n}"), F.col(f"_t_{n}"), F.col(f"_k_{n}"), F.col(f"_s_{n}")) for n in fields}
+    return df, vals
+
+
+def drop_staged(df):
+    return df.drop(*[c for c in df.columns if c[:3] in ("_x_", "_t_", "_s_", "_k_")])
 
 
 def as_string(v) -> Column:
     """A JSON string unchanged; another scalar as its JSON text."""
+    if isinstance(v, Value):
+        return F.when(v.k == "string", v.s).otherwise(F.to_json(v.x))
     v = _col(v)
     return F.when(kind(v) == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
