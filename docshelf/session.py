@@ -102,3 +102,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode()))
     out.close()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source can watch: a folder as is, a single file as a glob naming it."""
+    return path if is_directory(spark, path) else path + "*"
