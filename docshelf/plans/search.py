@@ -157,3 +157,120 @@ def sort_limit(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     order = [F.col("plays").desc_nulls_last(), F.col("_index"), F.col("_type"), F.col("_id")]
     top = documents(spark, tables).select(*KEY, "plays").orderBy(*order).limit(n)
     return top.select(F.row_number().over(W.orderBy(*order)).cast("int").alias("rank"), *KEY, "plays")
+
+
+# --- reference SQL ------------------------------------------------------------
+# The same results stated in SQL over the input tables (registered as views
+# under their names); tests compare each job with its statement.
+
+_TOKENS = r"regexp_extract_all(lower({c}), '[\p{{L}}\p{{N}}]+')"
+
+
+def _tok(c: str) -> str:
+    return _TOKENS.format(c=c)
+
+
+PREFIX_SEARCH_COUNT_SQL = f"""
+SELECT genre, count(*) AS documents FROM collection_docs
+WHERE _index = 'music_2024' AND _type = 'artists' AND plays >= 10
+  AND len(list_filter({_tok('name')}, lambda t: starts_with(t, 'ka'))) > 0
+GROUP BY genre
+"""
+
+MATCH_TOKEN_EQUAL_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs WHERE list_has_any({_tok('description')}, ['night', 'harbor'])
+"""
+
+TERM_EXACT_SQL = "SELECT _index, _type, _id FROM collection_docs WHERE list_contains(tags, 'Rock')"
+
+EQUAL_NULL_SAFE_MATCH_SQL = """
+SELECT _index, _type, _id, genre IS NOT DISTINCT FROM 'rock' AS eq_rock, genre IS NULL AS eq_null FROM collection_docs
+"""
+
+RANGE_FILTER_SQL = """
+SELECT _index, _type, _id, released, rating FROM collection_docs
+WHERE released >= TIMESTAMPTZ '1970-01-01 00:00:00+00' AND released < TIMESTAMPTZ '2000-01-01 00:00:00+00'
+  AND rating > 3.5
+"""
+
+TERMS_MEMBERSHIP_SQL = "SELECT _index, _type, _id, plays FROM collection_docs WHERE plays IN (0, 1, 2, 3)"
+
+MATCH_ANY_TOKENS_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs
+WHERE list_has_any({_tok('description')}, ['night', 'river', 'café', 'otp'])
+"""
+
+EXISTS_FILTER_SQL = "SELECT _index, _type, _id FROM collection_docs WHERE len(list_filter(tags, lambda x: x IS NOT NULL)) > 0"
+
+MISSING_FILTER_SQL = "SELECT _index, _type, _id FROM collection_docs WHERE links IS NULL OR links.url IS NULL"
+
+PREFIX_FILTER_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs
+WHERE len(list_filter({_tok('description')}, lambda t: starts_with(t, 'gold'))) > 0
+"""
+
+SUFFIX_FILTER_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs WHERE len(list_filter({_tok('name')}, lambda t: ends_with(t, 'ra'))) > 0
+"""
+
+CONTAINS_FILTER_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs WHERE len(list_filter({_tok('description')}, lambda t: contains(t, 'ig'))) > 0
+"""
+
+BOOL_FILTER_TREE_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs
+WHERE (coalesce(list_contains({_tok('description')}, 'night'), false) OR coalesce(plays >= 1000, false))
+  AND NOT coalesce(genre = 'rock', false)
+"""
+
+TEXT_SEARCH_QUERY_SQL = f"""
+SELECT _index, _type, _id FROM collection_docs
+WHERE (coalesce(list_contains({_tok('name')}, 'golden'), false) OR coalesce(list_contains({_tok('description')}, 'golden'), false))
+  AND (coalesce(len(list_filter({_tok('name')}, lambda t: starts_with(t, 'ri'))) > 0, false)
+       OR coalesce(len(list_filter({_tok('description')}, lambda t: starts_with(t, 'ri'))) > 0, false))
+"""
+
+MATCHED_QUERIES_SQL = f"""
+SELECT * FROM (
+  SELECT _index, _type, _id, list_filter([
+      CASE WHEN coalesce(list_contains({_tok('description')}, 'night'), false) THEN 'by_night' END,
+      CASE WHEN coalesce(list_contains(tags, 'rock'), false) THEN 'by_rock' END,
+      CASE WHEN coalesce(plays >= 500, false) THEN 'popular' END], lambda x: x IS NOT NULL) AS matched
+  FROM collection_docs) WHERE len(matched) > 0
+"""
+
+COUNT_MATCHING_SQL = f"""
+SELECT count(*) FILTER (WHERE coalesce(list_contains({_tok('description')}, 'night'), false)) AS matches,
+       count(*) FILTER (WHERE coalesce(list_contains({_tok('description')}, 'night'), false)) = 0 AS empty
+FROM collection_docs WHERE _index = 'media'
+"""
+
+GROUP_COUNT_SQL = "SELECT _index, _type, count(*) AS documents FROM collection_docs GROUP BY _index, _type"
+
+SORT_LIMIT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC NULLS LAST, _index, _type, _id) AS INTEGER) AS rank,
+       _index, _type, _id, plays
+FROM collection_docs ORDER BY plays DESC NULLS LAST, _index, _type, _id LIMIT 100
+"""
+
+
+def _mode_sql(name: str, token_test: str, whole_test: str, strict_token_test: str) -> str:
+    d = "description"
+    return (f"SELECT '{name}' AS predicate, 'default' AS mode, count(*) FILTER (WHERE {d} IS NOT NULL AND ({token_test}) AND ({whole_test})) AS matches FROM collection_docs "
+            f"UNION ALL SELECT '{name}', 'analyzed', count(*) FILTER (WHERE {d} IS NOT NULL AND ({token_test})"
+            + (f" AND ({whole_test})" if name == "in_list" else "") + ") FROM collection_docs "
+            f"UNION ALL SELECT '{name}', 'strict', count(*) FILTER (WHERE {d} IS NOT NULL AND ({strict_token_test}) AND ({whole_test})) FROM collection_docs")
+
+
+_D = _tok("description")
+FILTER_MODES_COMPARE_SQL = " UNION ALL ".join([
+    _mode_sql("eq_otp", f"list_contains({_D}, 'otp')", "description = 'OTP'", f"list_contains({_D}, 'OTP')"),
+    _mode_sql("in_list", f"list_has_any({_D}, ['otp', 'sfo', 'muc'])", "description IN ('OTP', 'SFO', 'MUC')",
+              f"list_has_any({_D}, ['OTP', 'SFO', 'MUC'])"),
+    _mode_sql("prefix_o", f"len(list_filter({_D}, lambda t: starts_with(t, 'o'))) > 0", "starts_with(description, 'O')",
+              f"len(list_filter({_D}, lambda t: starts_with(t, 'O'))) > 0"),
+    _mode_sql("suffix_o", f"len(list_filter({_D}, lambda t: ends_with(t, 'o'))) > 0", "ends_with(description, 'O')",
+              f"len(list_filter({_D}, lambda t: ends_with(t, 'O'))) > 0"),
+    _mode_sql("contains_ig", f"len(list_filter({_D}, lambda t: contains(t, 'ig'))) > 0", "contains(description, 'ig')",
+              f"len(list_filter({_D}, lambda t: contains(t, 'ig'))) > 0"),
+])
