@@ -230,3 +230,20 @@ def custom_converter(spark: SparkSession, tables: str) -> DataFrame:
     typed = conformed(spark, tables, {"price": price, "available": available, "name": name})
     return typed.select(*LINE_KEY, F.col("`@id`").alias("id"), "name", "price", "available", "number",
                         F.col("_failed").alias("failed_field"))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_BLANK = r"'^[\s\x{0B}\x{85}\p{Z}]*$'"
+EMPTY_AS_NULL_SQL = "SELECT _index, _type, _id, " + ", ".join(
+    f"CASE WHEN regexp_matches({c}, {_BLANK}) THEN NULL ELSE {c} END AS {c}"
+    for c in ["name", "description", "genre", "url"]) + " FROM collection_docs"
+
+NESTED_DOCS_FLATTEN_SQL = """
+SELECT _id AS album_id, NULL::INTEGER AS pos, NULL AS title, NULL::TIMESTAMPTZ AS released, NULL::INTEGER AS scores_count
+FROM collection_docs WHERE _index = 'music_2024' AND _type = 'albums' AND (tracks IS NULL OR len(tracks) = 0)
+UNION ALL
+SELECT _id, CAST(i AS INTEGER), tracks[i].title, tracks[i].released, CAST(len(tracks[i].scores) AS INTEGER)
+FROM (SELECT _id, tracks, generate_subscripts(tracks, 1) AS i FROM collection_docs
+      WHERE _index = 'music_2024' AND _type = 'albums' AND len(tracks) > 0)
+"""

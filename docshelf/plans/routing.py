@@ -125,3 +125,14 @@ def write_existing_targets_only(spark: SparkSession, tables: str) -> DataFrame:
                                  .withColumn("exists", F.lit(True)))
     return counts.join(known, "_index", "left").select("_index", "lines",
                                                        F.coalesce("exists", F.lit(False)).alias("exists"))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+ROUTE_BY_TYPE_AND_MONTH_SQL = """
+WITH b AS (SELECT DISTINCT * FROM doc_writes
+           WHERE event_time IS NOT NULL AND media_type IS NOT NULL AND media_type <> '')
+SELECT 'catalog-' || strftime(timezone('UTC', event_time), '%Y.%m') AS _index, media_type AS _type,
+       count(DISTINCT doc_id) + count(*) FILTER (WHERE doc_id IS NULL) AS documents, count(*) AS rows
+FROM b GROUP BY 1, 2
+"""

@@ -108,3 +108,50 @@ def group_to_nested(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "group_to_nested")
     grouped.write.parquet(folder)
     return spark.read.schema(grouped.schema).parquet(folder)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+JOIN_PARENT_CHILD_SQL = """
+SELECT a._id AS album_id, r._id AS artist_id, a.name AS album_name, r.name AS artist_name
+FROM collection_docs a JOIN collection_docs r ON a._parent = r._id
+WHERE a._index = 'music_2024' AND a._type = 'albums' AND r._index = 'music_2024' AND r._type = 'artists'
+"""
+
+COGROUP_PARENT_CHILD_SQL = """
+WITH ar AS (SELECT _id AS artist_id, count(*) AS artist_docs FROM collection_docs
+            WHERE _index = 'music_2024' AND _type = 'artists' GROUP BY _id),
+al AS (SELECT _parent AS artist_id, list_sort(list(_id)) AS album_ids FROM collection_docs
+       WHERE _index = 'music_2024' AND _type = 'albums' AND _parent IS NOT NULL GROUP BY _parent)
+SELECT coalesce(ar.artist_id, al.artist_id) AS artist_id, coalesce(ar.artist_docs, 0) AS artist_docs,
+       coalesce(al.album_ids, []) AS album_ids
+FROM ar FULL OUTER JOIN al ON ar.artist_id = al.artist_id
+"""
+
+ALIAS_FIELDS_SQL = """
+SELECT _id, name AS title, links.url AS link, rating AS score FROM collection_docs
+WHERE _index = 'music_2024' AND _type = 'artists'
+"""
+
+READ_INDEX_PATTERN_SQL = """
+SELECT _index, _id, name, plays FROM collection_docs
+WHERE _type = 'artists' AND _index IN (SELECT index_name FROM collection_catalog WHERE regexp_matches(index_name, '^music_.*$'))
+"""
+
+READ_ALIAS_ONCE_SQL = """
+SELECT _index, _id, name FROM collection_docs
+WHERE _type = 'artists' AND _index IN (SELECT index_name FROM collection_catalog WHERE list_contains(aliases, 'music')
+                                      UNION SELECT 'music_2024')
+"""
+
+LIMIT_PER_SHARD_SQL = """
+WITH s AS (SELECT shards FROM collection_catalog WHERE index_name = 'music_2024'),
+d AS (SELECT CAST(CAST(_id AS DECIMAL(38,0)) % (SELECT shards FROM s) AS INTEGER) AS shard, _id, name
+      FROM collection_docs WHERE _index = 'music_2024' AND _type = 'artists')
+SELECT shard, _id, name FROM (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY _id) AS n FROM d) WHERE n <= 5
+"""
+
+SCAN_KEYED_PAIRS_SQL = """
+SELECT _id, struct_pack(name := name, description := description, tags := tags, plays := plays, rating := rating) AS doc
+FROM collection_docs WHERE _index = 'media' AND _type = 'book'
+"""

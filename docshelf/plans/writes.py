@@ -328,3 +328,127 @@ def write_field_globs(spark: SparkSession, tables: str) -> DataFrame:
     body = prune_globs(meta.select("_id", "_version", "_row.*"), excludes=excludes, keep=["_id", "_version"])
     out = save_outputs(spark, new_folder(spark, "write_field_globs"), collection=body)
     return out["collection"].select("_id", "_version", "name", "url", "tags", "plays", "rating", "media_type", "links")
+
+
+# --- reference SQL ------------------------------------------------------------
+# Copies of a batch row are identical, so SELECT DISTINCT keeps one of each.
+
+_BATCH = "(SELECT DISTINCT * FROM doc_writes WHERE doc_type = 'artists')"
+_TARGET = "(SELECT * FROM collection_docs WHERE _index = 'music_2024' AND _type = 'artists')"
+_LAST = """(SELECT doc_id, arg_max(struct_pack(name := name, url := url, tags := tags, plays := plays, rating := rating,
+                                links := links), seq) AS n, count(DISTINCT seq) AS k
+      FROM {batch} WHERE doc_id IS NOT NULL GROUP BY doc_id)"""
+
+
+def _merged(how: str, description: str) -> str:
+    cols = ", ".join(f"CASE WHEN r.doc_id IS NOT NULL THEN r.n.{c} ELSE t.{c} END AS {c}"
+                     for c in ["name", "url", "tags", "plays", "rating", "links"])
+    return f"""
+SELECT coalesce(t._id, r.doc_id) AS _id, coalesce(t._version, 0) + coalesce(r.k, 0) AS _version, {cols},
+       {description} AS description
+FROM {_TARGET} t {how} JOIN {_LAST.format(batch=_BATCH)} r ON t._id = r.doc_id
+"""
+
+
+UPSERT_BATCH_INTO_COLLECTION_SQL = _merged("FULL OUTER", "t.description")
+UPDATE_BATCH_EXISTING_ONLY_SQL = _merged("LEFT", "t.description")
+
+UPSERT_THEN_SEARCH_SQL = f"""
+SELECT genre, count(*) AS documents FROM (
+  SELECT u.*, t.genre FROM ({UPSERT_BATCH_INTO_COLLECTION_SQL}) u LEFT JOIN {_TARGET} t ON t._id = u._id) d
+WHERE plays >= 10 AND len(list_filter(regexp_extract_all(lower(name), '[\\p{{L}}\\p{{N}}]+'), lambda t: starts_with(t, 'ka'))) > 0
+GROUP BY genre
+"""
+
+CREATE_BATCH_NEW_ONLY_SQL = f"""
+WITH b AS {_BATCH},
+firsts AS (SELECT doc_id, min(seq) AS seq FROM b WHERE doc_id IS NOT NULL GROUP BY doc_id)
+SELECT b.seq, b.doc_id,
+       CASE WHEN b.doc_id IS NULL OR (f.doc_id IS NOT NULL AND t._id IS NULL) THEN 'created' ELSE 'exists' END AS outcome
+FROM b LEFT JOIN firsts f ON f.doc_id = b.doc_id AND f.seq = b.seq
+       LEFT JOIN {_TARGET} t ON t._id = b.doc_id
+"""
+
+VERSIONED_BATCH_WRITE_SQL = f"""
+WITH b AS (SELECT * FROM {_BATCH} WHERE doc_id IS NOT NULL AND version IS NOT NULL),
+t AS {_TARGET},
+w AS (SELECT b.*, max(version) OVER (PARTITION BY doc_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM b),
+a AS (SELECT w.* FROM w LEFT JOIN t ON t._id = w.doc_id
+      WHERE w.version > greatest(coalesce(t._version, 0), coalesce(w.prev, 0))),
+win AS (SELECT doc_id, arg_max(struct_pack(name := name, url := url, tags := tags, plays := plays, rating := rating,
+                                           links := links, v := version), seq) AS n FROM a GROUP BY doc_id)
+SELECT coalesce(t._id, win.doc_id) AS _id,
+       CASE WHEN win.doc_id IS NOT NULL THEN win.n.v ELSE t._version END AS _version,
+       {", ".join(f"CASE WHEN win.doc_id IS NOT NULL THEN win.n.{c} ELSE t.{c} END AS {c}" for c in ["name", "url", "tags", "plays", "rating", "links"])},
+       CASE WHEN win.doc_id IS NOT NULL THEN NULL ELSE t.description END AS description
+FROM t FULL OUTER JOIN win ON t._id = win.doc_id
+"""
+
+SCRIPT_COUNTER_UPSERT_SQL = f"""
+WITH b AS (SELECT * FROM {_BATCH} WHERE doc_id IS NOT NULL AND plays IS NOT NULL),
+r AS (SELECT doc_id, sum(plays) AS s, count(*) AS k, arg_min(struct_pack(n := name), seq).n AS first_name FROM b GROUP BY doc_id),
+t AS {_TARGET}
+SELECT coalesce(t._id, r.doc_id) AS _id,
+       CASE WHEN t._id IS NOT NULL THEN t._version + coalesce(r.k, 0) ELSE r.k END AS _version,
+       CASE WHEN t._id IS NOT NULL AND r.doc_id IS NOT NULL THEN coalesce(t.plays, 0) + r.s
+            WHEN t._id IS NOT NULL THEN t.plays ELSE r.s END AS plays,
+       CASE WHEN t._id IS NOT NULL THEN t.name ELSE r.first_name END AS name
+FROM t FULL OUTER JOIN r ON t._id = r.doc_id
+"""
+
+SCRIPT_TAG_UNION_UPDATE_SQL = f"""
+WITH b AS (SELECT * FROM {_BATCH} WHERE doc_id IS NOT NULL),
+t AS {_TARGET},
+k AS (SELECT doc_id, count(*) AS k FROM b GROUP BY doc_id),
+v AS (SELECT doc_id AS _id, unnest(tags) AS tag FROM b UNION ALL SELECT _id, unnest(tags) FROM t),
+s AS (SELECT _id, list_sort(list_distinct(list(tag) FILTER (WHERE tag IS NOT NULL))) AS tags FROM v GROUP BY _id)
+SELECT t._id, t._version + coalesce(k.k, 0) AS _version,
+       CASE WHEN k.doc_id IS NOT NULL OR t.tags IS NOT NULL THEN coalesce(s.tags, []) ELSE NULL END AS tags
+FROM t LEFT JOIN k ON k.doc_id = t._id LEFT JOIN s ON s._id = t._id
+"""
+
+WRITE_CHILDREN_WITH_PARENT_SQL = """
+WITH b AS (SELECT DISTINCT * FROM doc_writes WHERE doc_type = 'albums' AND doc_id IS NOT NULL AND parent_id IS NOT NULL),
+r AS (SELECT doc_id, arg_max(struct_pack(p := parent_id, r := coalesce(routing, parent_id), name := name), seq) AS n,
+             count(*) AS k FROM b GROUP BY doc_id),
+t AS (SELECT * FROM collection_docs WHERE _index = 'music_2024' AND _type = 'albums')
+SELECT coalesce(t._id, r.doc_id) AS _id,
+       CASE WHEN r.doc_id IS NOT NULL THEN r.n.p ELSE t._parent END AS _parent,
+       CASE WHEN r.doc_id IS NOT NULL THEN r.n.r ELSE t._routing END AS _routing,
+       coalesce(t._version, 0) + coalesce(r.k, 0) AS _version,
+       CASE WHEN r.doc_id IS NOT NULL THEN r.n.name ELSE t.name END AS name
+FROM t FULL OUTER JOIN r ON t._id = r.doc_id
+"""
+
+REINDEX_BY_QUERY_SQL = f"""
+WITH s AS (SELECT * FROM collection_docs WHERE _index = 'music_2023' AND _type = 'artists' AND plays >= 100),
+t AS {_TARGET}
+SELECT coalesce(t._id, s._id) AS _id, CASE WHEN s._id IS NOT NULL THEN coalesce(t._version, 0) + 1 ELSE t._version END AS _version,
+       CASE WHEN s._id IS NOT NULL THEN s.name ELSE t.name END AS name,
+       CASE WHEN s._id IS NOT NULL THEN s.plays ELSE t.plays END AS plays,
+       CASE WHEN s._id IS NOT NULL THEN s.description ELSE t.description END AS description
+FROM t FULL OUTER JOIN s ON t._id = s._id
+"""
+
+CLEAR_COLLECTION_SQL = """
+SELECT _index, _type, count(*) AS documents FROM collection_docs
+WHERE NOT (_index = 'media' AND _type = 'game') GROUP BY _index, _type
+"""
+
+APPLY_BATCHES_IN_ORDER_SQL = f"""
+WITH b AS (SELECT * FROM {_BATCH}),
+firsts AS (SELECT doc_id, min(batch_no) AS first_batch FROM b WHERE doc_id IS NOT NULL GROUP BY doc_id),
+t AS {_TARGET},
+ids AS (SELECT DISTINCT batch_no, doc_id FROM b WHERE doc_id IS NOT NULL),
+per AS (
+  SELECT i.batch_no,
+         count(*) FILTER (WHERE t._id IS NULL AND f.first_batch = i.batch_no) AS inserted,
+         count(*) FILTER (WHERE NOT (t._id IS NULL AND f.first_batch = i.batch_no)) AS updated
+  FROM ids i JOIN firsts f ON f.doc_id = i.doc_id LEFT JOIN t ON t._id = i.doc_id GROUP BY i.batch_no),
+rej AS (SELECT batch_no, count(*) FILTER (WHERE doc_id IS NULL) AS rejected FROM b GROUP BY batch_no),
+nb AS (SELECT DISTINCT batch_no FROM b)
+SELECT nb.batch_no, (SELECT count(*) FROM t) + sum(coalesce(per.inserted, 0)) OVER (ORDER BY nb.batch_no) AS documents,
+       coalesce(per.inserted, 0) AS inserted, coalesce(per.updated, 0) AS updated, coalesce(rej.rejected, 0) AS rejected
+FROM nb LEFT JOIN per ON per.batch_no = nb.batch_no LEFT JOIN rej ON rej.batch_no = nb.batch_no
+"""
