@@ -163,39 +163,45 @@ def write_children_with_parent(spark: SparkSession, tables: str) -> DataFrame:
 def apply_batches_in_order(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
 
-    State ``b`` is written to its own folder before batch ``b + 1`` reads it,
-    with a small statistics table beside it.  The job folder depends only on
-    the input, so a rerun after a stop skips the states already written.
+    State ``b`` is written to its own folder before batch ``b + 1`` reads it.
+    The job folder depends only on the input, so a rerun after a stop skips
+    the states already committed.  The report is computed once at the end:
+    documents per state come from the written states; an id is inserted by
+    batch ``b`` when ``b`` is its first batch and it was not stored before,
+    which is exactly "absent from state ``b - 1``".
     """
     batch = artist_batch(spark, tables)
     root = stable_folder(spark, "apply_batches_in_order", table_path(tables, "doc_writes"),
                          table_path(tables, "collection_docs"))
     numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
-    state = artist_target(spark, tables)
-    schema = state.schema
+    target = artist_target(spark, tables)
+    schema = target.schema
+    state = target
     for b in numbers:
         folder = f"{root}/state={b:06d}"
-        if path_exists(spark, f"{folder}/docs/_SUCCESS") and path_exists(spark, f"{folder}/stats/_SUCCESS"):
-            state = spark.read.schema(schema).parquet(f"{folder}/docs")
-            continue
-        rows = batch.where(F.col("batch_no") == b)
-        new_state, rejected = W.upsert_write(state, rows, W.ARTIST_FIELDS, meta=artist_meta())
-        new_state.write.mode("overwrite").parquet(f"{folder}/docs")
-        written = spark.read.schema(schema).parquet(f"{folder}/docs")
-        ids = (rows.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_id")).distinct()
-               .join(state.select("_id", F.lit(True).alias("_was")), "_id", "left"))
-        stats = (ids.agg(F.count_if(F.col("_was").isNull()).alias("inserted"),
-                         F.count_if(F.col("_was").isNotNull()).alias("updated"))
-                 .crossJoin(written.agg(F.count(F.lit(1)).alias("documents")))
-                 .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected")))
-                 .select(F.lit(b).cast("int").alias("batch_no"), "documents", "inserted", "updated", "rejected"))
-        stats.write.mode("overwrite").parquet(f"{folder}/stats")
-        state = written
-    stats_schema = "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint"
-    paths = [f"{root}/state={b:06d}/stats" for b in numbers]
-    if not paths:
-        return spark.createDataFrame([], stats_schema)
-    return spark.read.schema(stats_schema).parquet(*paths)
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            new_state, _ = W.upsert_write(state, batch.where(F.col("batch_no") == b), W.ARTIST_FIELDS,
+                                          meta=artist_meta())
+            new_state.write.mode("overwrite").parquet(folder)
+        state = spark.read.schema(schema).parquet(folder)
+    if not numbers:
+        return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")
+    sizes = None
+    for b in numbers:
+        one = spark.read.schema(schema).parquet(f"{root}/state={b:06d}").agg(F.count(F.lit(1)).alias("documents")) \
+            .select(F.lit(b).cast("int").alias("batch_no"), "documents")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    rows = W.distinct_rows(batch)
+    ids = rows.where(F.col("doc_id").isNotNull()).select("batch_no", "doc_id").distinct()
+    firsts = ids.groupBy("doc_id").agg(F.min("batch_no").alias("_first"))
+    stored = target.select(F.col("_id").alias("doc_id"), F.lit(True).alias("_stored"))
+    flagged = ids.join(firsts, "doc_id").join(stored, "doc_id", "left")
+    new_id = F.col("_stored").isNull() & (F.col("_first") == F.col("batch_no"))
+    changes = flagged.groupBy("batch_no").agg(F.count_if(new_id).alias("inserted"), F.count_if(~new_id).alias("updated"))
+    rejected = rows.groupBy("batch_no").agg(F.count_if(F.col("doc_id").isNull()).alias("rejected"))
+    return (sizes.join(changes, "batch_no", "left").join(rejected, "batch_no", "left")
+            .select("batch_no", "documents", F.coalesce("inserted", F.lit(0)).alias("inserted"),
+                    F.coalesce("updated", F.lit(0)).alias("updated"), F.coalesce("rejected", F.lit(0)).alias("rejected")))
 
 
 def ttl_live_documents(spark: SparkSession, tables: str, as_of: str = "2024-03-31T00:00:00Z") -> DataFrame:
