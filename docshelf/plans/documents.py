@@ -247,3 +247,65 @@ SELECT _id, CAST(i AS INTEGER), tracks[i].title, tracks[i].released, CAST(len(tr
 FROM (SELECT _id, tracks, generate_subscripts(tracks, 1) AS i FROM collection_docs
       WHERE _index = 'music_2024' AND _type = 'albums' AND len(tracks) > 0)
 """
+
+# Raw lines once each, keeping those whose body is a JSON object.
+RAW_OBJECTS_SQL = """(SELECT DISTINCT file_name, line_no, body, received_at FROM raw_json_docs
+                      WHERE json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT')"""
+JSON_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+_ISO_DT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)"
+
+
+def json_date_sql(t: str, s: str) -> str:
+    """SQL timestamp of a JSON value given its json_type ``t`` and text ``s``."""
+    return (f"CASE WHEN {t} IN {JSON_NUMBER_TYPES} THEN epoch_ms(CAST(floor(CAST({s} AS DOUBLE)) AS BIGINT))::TIMESTAMPTZ "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({s} || 'T00:00:00Z' AS TIMESTAMPTZ) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{_ISO_DT}') THEN TRY_CAST({s} AS TIMESTAMPTZ) END")
+
+
+PARSE_DATES_SQL = f"""
+WITH x AS (SELECT file_name, line_no, json_type(body, '$."@timestamp"') AS t, json_extract_string(body, '$."@timestamp"') AS s,
+                  CAST(json_extract(body, '$."@timestamp"') AS VARCHAR) AS j FROM {RAW_OBJECTS_SQL})
+SELECT file_name, line_no, CASE WHEN t IS NULL OR t = 'NULL' THEN NULL WHEN t = 'VARCHAR' THEN s ELSE j END AS raw,
+       {json_date_sql('t', 's')} AS ts
+FROM x
+"""
+
+JSON_PATHS_SQL = " UNION ALL ".join(
+    f"""SELECT file_name, line_no, '{p}' AS path,
+       CASE WHEN json_type(body, '{jp}') IS NULL THEN 'absent' WHEN json_type(body, '{jp}') = 'NULL' THEN 'null' ELSE 'value' END AS state,
+       CASE WHEN json_type(body, '{jp}') = 'VARCHAR' THEN json_extract_string(body, '{jp}')
+            WHEN json_type(body, '{jp}') <> 'NULL' THEN CAST(json_extract(body, '{jp}') AS VARCHAR) END AS value
+FROM {RAW_OBJECTS_SQL}"""
+    for p, jp in [("@id", '$."@id"'), ("links.url", "$.links.url"), ("nested.what", "$.nested.what"),
+                  ("nested.bar.date", "$.nested.bar.date")])
+
+_B64 = "(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
+COERCE_VALUES_SQL = f"""
+WITH x AS (SELECT file_name, line_no,
+             json_type(body, '$.number') AS nt, json_extract_string(body, '$.number') AS ns,
+             json_type(body, '$.available') AS avt, json_extract_string(body, '$.available') AS avs,
+             json_type(body, '$.payload') AS pt, json_extract_string(body, '$.payload') AS ps FROM {RAW_OBJECTS_SQL}),
+v AS (SELECT *,
+        (nt IS NULL OR nt = 'NULL' OR (nt = 'VARCHAR' AND ns = '')) AS nb,
+        (avt IS NULL OR avt = 'NULL' OR (avt = 'VARCHAR' AND avs = '')) AS ab,
+        (pt IS NULL OR pt = 'NULL' OR (pt = 'VARCHAR' AND ps = '')) AS pb,
+        CASE WHEN nt IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT') THEN TRY_CAST(ns AS BIGINT)
+             WHEN nt = 'VARCHAR' AND regexp_full_match(ns, '[+-]?\\d+') THEN TRY_CAST(ns AS BIGINT) END AS n,
+        CASE WHEN avt = 'BOOLEAN' THEN avs = 'true' WHEN avt = 'VARCHAR' THEN lower(avs) = 'true' END AS a,
+        CASE WHEN pt = 'VARCHAR' AND regexp_full_match(ps, '{_B64}') THEN from_base64(ps) END AS p
+      FROM x)
+SELECT file_name, line_no, CASE WHEN nb THEN NULL ELSE n END AS number, CASE WHEN ab THEN NULL ELSE a END AS available,
+       CASE WHEN pb THEN NULL ELSE p END AS payload,
+       CASE WHEN NOT nb AND n IS NULL THEN 'number' WHEN NOT ab AND a IS NULL THEN 'available'
+            WHEN NOT pb AND p IS NULL THEN 'payload' END AS error_field
+FROM v
+"""
+
+DROP_UNMAPPED_FIELDS_SQL = f"""
+WITH m AS (SELECT list(field_path) AS mapped FROM field_mappings
+           WHERE index_name = 'ingest-*' AND type_name = 'doc' AND NOT contains(field_path, '.'))
+SELECT file_name, line_no,
+       list_sort(list_distinct(list_filter(json_keys(body), lambda k: list_contains(m.mapped, k)))) AS kept,
+       list_sort(list_distinct(list_filter(json_keys(body), lambda k: NOT list_contains(m.mapped, k)))) AS dropped
+FROM {RAW_OBJECTS_SQL}, m
+"""

@@ -136,3 +136,37 @@ SELECT 'catalog-' || strftime(timezone('UTC', event_time), '%Y.%m') AS _index, m
        count(DISTINCT doc_id) + count(*) FILTER (WHERE doc_id IS NULL) AS documents, count(*) AS rows
 FROM b GROUP BY 1, 2
 """
+
+_LINES = """
+WITH l AS (SELECT DISTINCT file_name, line_no, body, received_at FROM raw_json_docs),
+o0 AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS bj FROM l),
+o AS (SELECT *, coalesce(json_type(bj) = 'OBJECT', false) AS obj FROM o0),
+x AS (SELECT *, json_type(bj, '$."@timestamp"') AS tt, json_extract_string(bj, '$."@timestamp"') AS ts_s,
+             json_type(bj, '$."@id"') AS it, json_extract_string(bj, '$."@id"') AS id_s,
+             CAST(json_extract(bj, '$."@id"') AS VARCHAR) AS id_j FROM o),
+y AS (SELECT *, {date} AS ts FROM x)
+SELECT file_name, line_no, body, received_at,
+       CASE WHEN NOT obj THEN 'not_json' WHEN ts IS NULL THEN 'bad_timestamp'
+            WHEN it = 'VARCHAR' AND regexp_full_match(id_s, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]*') THEN 'bad_id' END AS reason,
+       'ingest-' || strftime(timezone('UTC', ts), '%Y.%m.%d') AS _index,
+       CASE WHEN it IS NULL OR it = 'NULL' THEN 'line:' || file_name || ':' || line_no WHEN it = 'VARCHAR' THEN id_s ELSE id_j END AS _id
+FROM y
+"""
+
+
+def _lines_sql() -> str:
+    from docshelf.plans.documents import json_date_sql
+
+    return _LINES.format(date=json_date_sql("tt", "ts_s"))
+
+
+DAILY_COLLECTION_SIZES_SQL = f"""
+SELECT _index, count(*) AS documents, sum(strlen(body)) AS bytes FROM (
+  SELECT _index, _id, arg_max(body, struct_pack(r := received_at, f := file_name, n := line_no)) AS body
+  FROM ({_lines_sql()}) WHERE reason IS NULL GROUP BY _index, _id) GROUP BY _index
+"""
+
+WRITE_EXISTING_TARGETS_ONLY_SQL = f"""
+SELECT _index, count(*) AS lines, _index IN (SELECT index_name FROM collection_catalog) AS exists
+FROM ({_lines_sql()}) WHERE reason IS NULL OR reason = 'bad_id' GROUP BY _index
+"""

@@ -58,16 +58,24 @@ def alias_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def limit_per_shard(spark: SparkSession, tables: str, limit: int = 5) -> DataFrame:
-    """music_2024/artists with a scroll limit per shard: the first ``limit`` ids of each shard."""
+    """music_2024/artists with a scroll limit per shard: the first ``limit`` ids of each shard.
+
+    The shard of a document is its numeric id modulo the collection's shard
+    count (from the catalog); a non-numeric id falls back to a hash.  Spark
+    plans a partial per-shard limit before the shuffle, so each task sends at
+    most ``limit`` rows per shard.
+    """
     from pyspark.sql import Window as W
 
     docs = C.read_collection(spark, tables, "music_2024", "artists").select("_id", "name")
-    shards = (read_table(spark, tables, "collection_catalog").where(F.col("index_name") == "music_2024")
-              .select("shards").limit(1))
-    placed = docs.crossJoin(F.broadcast(shards))
+    found = (read_table(spark, tables, "collection_catalog").where(F.col("index_name") == "music_2024")
+             .select("shards").first())
+    if found is None:
+        raise C.MissingCollectionError("collection music_2024 does not exist")
+    shards = F.lit(found[0])
     numeric = F.col("_id").try_cast("decimal(38,0)")
-    shard = F.coalesce(F.pmod(numeric, F.col("shards")), F.pmod(F.xxhash64("_id"), F.col("shards"))).cast("int")
-    ranked = placed.withColumn("shard", shard).withColumn(
+    shard = F.coalesce(F.pmod(numeric, shards), F.pmod(F.xxhash64("_id"), shards)).cast("int")
+    ranked = docs.withColumn("shard", shard).withColumn(
         "_n", F.row_number().over(W.partitionBy("shard").orderBy("_id")))
     return ranked.where(F.col("_n") <= limit).select("shard", "_id", "name")
 

@@ -42,9 +42,10 @@ def test_all_jobs_found():
     assert len(JOBS) >= 86
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_runs(spark, data_dir, name):
-    df = JOBS[name](spark, os.path.join(data_dir, "sf0.001"))
+def test_job_runs(spark, data_dir, name, scale):
+    df = JOBS[name](spark, os.path.join(data_dir, scale))
     rows = df.collect()
     assert len(rows) >= 0
     if name in COLUMNS:
