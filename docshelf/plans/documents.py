@@ -249,7 +249,7 @@ FROM (SELECT _id, tracks, generate_subscripts(tracks, 1) AS i FROM collection_do
 """
 
 # Raw lines once each, keeping those whose body is a JSON object.
-RAW_OBJECTS_SQL = """(SELECT DISTINCT file_name, line_no, body, received_at FROM raw_json_docs
+OBJECT_LINES_SQL = """(SELECT DISTINCT file_name, line_no, body, received_at FROM raw_json_docs
                       WHERE json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT')"""
 JSON_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
 _ISO_DT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)"
@@ -264,7 +264,7 @@ def json_date_sql(t: str, s: str) -> str:
 
 PARSE_DATES_SQL = f"""
 WITH x AS (SELECT file_name, line_no, json_type(body, '$."@timestamp"') AS t, json_extract_string(body, '$."@timestamp"') AS s,
-                  CAST(json_extract(body, '$."@timestamp"') AS VARCHAR) AS j FROM {RAW_OBJECTS_SQL})
+                  CAST(json_extract(body, '$."@timestamp"') AS VARCHAR) AS j FROM {OBJECT_LINES_SQL})
 SELECT file_name, line_no, CASE WHEN t IS NULL OR t = 'NULL' THEN NULL WHEN t = 'VARCHAR' THEN s ELSE j END AS raw,
        {json_date_sql('t', 's')} AS ts
 FROM x
@@ -275,7 +275,7 @@ JSON_PATHS_SQL = " UNION ALL ".join(
        CASE WHEN json_type(body, '{jp}') IS NULL THEN 'absent' WHEN json_type(body, '{jp}') = 'NULL' THEN 'null' ELSE 'value' END AS state,
        CASE WHEN json_type(body, '{jp}') = 'VARCHAR' THEN json_extract_string(body, '{jp}')
             WHEN json_type(body, '{jp}') <> 'NULL' THEN CAST(json_extract(body, '{jp}') AS VARCHAR) END AS value
-FROM {RAW_OBJECTS_SQL}"""
+FROM {OBJECT_LINES_SQL}"""
     for p, jp in [("@id", '$."@id"'), ("links.url", "$.links.url"), ("nested.what", "$.nested.what"),
                   ("nested.bar.date", "$.nested.bar.date")])
 
@@ -284,7 +284,7 @@ COERCE_VALUES_SQL = f"""
 WITH x AS (SELECT file_name, line_no,
              json_type(body, '$.number') AS nt, json_extract_string(body, '$.number') AS ns,
              json_type(body, '$.available') AS avt, json_extract_string(body, '$.available') AS avs,
-             json_type(body, '$.payload') AS pt, json_extract_string(body, '$.payload') AS ps FROM {RAW_OBJECTS_SQL}),
+             json_type(body, '$.payload') AS pt, json_extract_string(body, '$.payload') AS ps FROM {OBJECT_LINES_SQL}),
 v AS (SELECT *,
         (nt IS NULL OR nt = 'NULL' OR (nt = 'VARCHAR' AND ns = '')) AS nb,
         (avt IS NULL OR avt = 'NULL' OR (avt = 'VARCHAR' AND avs = '')) AS ab,
@@ -307,5 +307,5 @@ WITH m AS (SELECT list(field_path) AS mapped FROM field_mappings
 SELECT file_name, line_no,
        list_sort(list_distinct(list_filter(json_keys(body), lambda k: list_contains(m.mapped, k)))) AS kept,
        list_sort(list_distinct(list_filter(json_keys(body), lambda k: NOT list_contains(m.mapped, k)))) AS dropped
-FROM {RAW_OBJECTS_SQL}, m
+FROM {OBJECT_LINES_SQL}, m
 """
