@@ -163,3 +163,24 @@ SCAN_KEYED_PAIRS_SQL = """
 SELECT _id, struct_pack(name := name, description := description, tags := tags, plays := plays, rating := rating) AS doc
 FROM collection_docs WHERE _index = 'media' AND _type = 'book'
 """
+
+PROJECT_FIELDS_ORDERED_SQL = """
+SELECT _id, rating, name, CASE WHEN links IS NOT NULL THEN struct_pack(url := links.url) END AS links
+FROM collection_docs WHERE _index = 'music_2024' AND _type = 'artists'
+"""
+
+SCAN_WITH_METADATA_SQL = """
+SELECT _id, name, MAP {'_index': _index, '_type': _type, '_id': _id, '_version': CAST(_version AS VARCHAR)} AS _metadata
+FROM collection_docs WHERE _index = 'music_2024'
+"""
+
+READ_FIELD_GLOBS_SQL = """
+SELECT _id, name, CASE WHEN links IS NOT NULL THEN struct_pack(url := links.url) END AS links,
+       list_transform(tracks, lambda t: CASE WHEN t IS NOT NULL THEN struct_pack(title := t.title, scores := t.scores) END) AS tracks
+FROM collection_docs WHERE _index = 'music_2024' AND _type = 'albums'
+"""
+
+GROUP_TO_NESTED_SQL = """
+SELECT doc_id AS _id, list_sort(list(struct_pack(seq := seq, name := name, plays := plays))) AS writes
+FROM doc_writes WHERE doc_type = 'artists' GROUP BY doc_id
+"""

@@ -458,3 +458,39 @@ SELECT nb.batch_no, (SELECT count(*) FROM t) + sum(coalesce(per.inserted, 0)) OV
        coalesce(per.inserted, 0) AS inserted, coalesce(per.updated, 0) AS updated, coalesce(rej.rejected, 0) AS rejected
 FROM nb LEFT JOIN per ON per.batch_no = nb.batch_no LEFT JOIN rej ON rej.batch_no = nb.batch_no
 """
+
+FANOUT_TO_SINKS_SQL = """
+SELECT 'keyed' AS sink, count(DISTINCT doc_id) + count(*) FILTER (WHERE doc_id IS NULL) AS documents
+FROM (SELECT DISTINCT * FROM doc_writes)
+UNION ALL SELECT 'archive', count(*) FROM (SELECT DISTINCT * FROM doc_writes)
+"""
+
+SAVE_MODE_GUARD_SQL = f"""
+WITH b AS {_BATCH}, t AS {_TARGET},
+batch_docs AS (SELECT count(DISTINCT doc_id) + count(*) FILTER (WHERE doc_id IS NULL) AS n FROM b),
+appended AS (SELECT (SELECT count(*) FROM t)
+                    + (SELECT count(DISTINCT doc_id) FROM b WHERE doc_id IS NOT NULL AND doc_id NOT IN (SELECT _id FROM t))
+                    + (SELECT count(*) FROM b WHERE doc_id IS NULL) AS n)
+SELECT 'append' AS mode, 'written' AS outcome, (SELECT n FROM appended) AS documents
+UNION ALL SELECT 'overwrite', 'written', (SELECT n FROM batch_docs)
+UNION ALL SELECT 'error', 'failed', (SELECT count(*) FROM t)
+UNION ALL SELECT 'ignore', 'skipped', (SELECT count(*) FROM t)
+"""
+
+DECLARED_TABLE_OVERWRITE_SQL = f"""
+SELECT TRY_CAST(_id AS BIGINT) AS id, name, links, CAST(NULL AS VARCHAR) AS homepage FROM {_TARGET} WHERE name IS NOT NULL
+"""
+
+REINDEX_WITH_GLOBS_AND_ALIASES_SQL = """
+SELECT _type, _id, name AS title, tags, CASE WHEN links IS NOT NULL THEN struct_pack(url := links.url) END AS links
+FROM collection_docs WHERE _index = 'media'
+"""
+
+WRITE_FIELD_GLOBS_SQL = """
+SELECT doc_id AS _id, arg_max(struct_pack(v := version), seq).v AS _version, arg_max(struct_pack(n := name), seq).n AS name,
+       arg_max(struct_pack(u := url), seq).u AS url, arg_max(struct_pack(t := tags), seq).t AS tags,
+       arg_max(struct_pack(p := plays), seq).p AS plays, arg_max(struct_pack(r := rating), seq).r AS rating,
+       arg_max(struct_pack(m := media_type), seq).m AS media_type,
+       arg_max(struct_pack(l := CASE WHEN links IS NOT NULL THEN struct_pack(url := links.url) END), seq).l AS links
+FROM doc_writes WHERE doc_type = 'artists' AND doc_id IS NOT NULL GROUP BY doc_id
+"""
