@@ -42,7 +42,11 @@ def classify_lines(lines: DataFrame, index_prefix: str = "ingest-", day_pattern:
 
 def ingest(lines: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
     """``(documents, quarantine)``: documents ``(_index, _id, body)`` and bad lines with a reason."""
-    classified = classify_lines(lines, **kw)
+    return ingest_classified(classify_lines(lines, **kw))
+
+
+def ingest_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest` for lines already passed through :func:`classify_lines`."""
     docs = (classified.where(F.col("reason").isNull())
             .groupBy("_index", "_id")
             .agg(F.max_by("body", F.struct(*ARRIVAL_ORDER)).alias("body")))

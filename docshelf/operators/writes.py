@@ -34,17 +34,18 @@ def distinct_rows(batch: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def reduce_by_id(batch: DataFrame, id_col: str, order: str, fields: list[str],
-                 ignore_nulls: bool = False) -> DataFrame:
+                 ignore_nulls: bool = False, by: list[str] | None = None) -> DataFrame:
     """Per non-null id: the last row's fields (``_new``) and the number of distinct rows (``_rows``).
 
     With ``ignore_nulls`` each field takes its last non-null value instead.
+    ``by`` adds grouping columns (for example a batch number) in front of the id.
     """
     rows = batch.where(F.col(id_col).isNotNull())
     if ignore_nulls:
         new = F.struct(*[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col(order))).alias(f) for f in fields])
     else:
         new = F.max_by(F.struct(*fields), order)
-    return rows.groupBy(F.col(id_col).alias("_id")).agg(
+    return rows.groupBy(*(by or []), F.col(id_col).alias("_id")).agg(
         new.alias("_new"),
         F.count_distinct(F.col(order)).alias("_rows"),
         F.max(order).alias("_last_order"),
@@ -132,6 +133,12 @@ def index_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col:
     return merged.unionByName(appended), rejected
 
 
+def upsert_reduced(target: DataFrame, reduced: DataFrame, fields: list[str],
+                   meta: dict[str, Column] | None = None) -> DataFrame:
+    """Upsert of a batch already reduced by :func:`reduce_by_id`."""
+    return _merge(target, reduced, fields, "full_outer", False, meta)
+
+
 def upsert_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col: str = "doc_id",
                  order: str = "seq", meta: dict[str, Column] | None = None,
                  ignore_nulls: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -82,11 +82,21 @@ def custom_extractor_router(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, tables: str, job: str) -> dict[str, DataFrame]:
-    lines = read_table(spark, tables, "raw_json_docs")
-    docs, quarantine = I.ingest(lines)
+    """Ingest the raw lines: documents partitioned by daily collection, and the quarantine table.
+
+    The classified lines feed both outputs, so they are persisted for the two
+    writes (recomputed from the input if an executor is lost).
+    """
+    from pyspark import StorageLevel
+
+    classified = I.classify_lines(read_table(spark, tables, "raw_json_docs")).persist(StorageLevel.MEMORY_AND_DISK)
+    docs, quarantine = I.ingest_classified(classified)
     folder = new_folder(spark, job)
-    docs.write.partitionBy("_index").parquet(f"{folder}/collections")
-    quarantine.write.parquet(f"{folder}/quarantine")
+    try:
+        docs.write.partitionBy("_index").parquet(f"{folder}/collections")
+        quarantine.write.parquet(f"{folder}/quarantine")
+    finally:
+        classified.unpersist()
     return {"docs": spark.read.schema(docs.schema).parquet(f"{folder}/collections"),
             "quarantine": spark.read.parquet(f"{folder}/quarantine")}
 
@@ -109,22 +119,30 @@ def write_existing_targets_only(spark: SparkSession, tables: str) -> DataFrame:
     Routing needs only a JSON object with an accepted @timestamp; of the lines
     routed to an existing collection, those with a usable id are written.
     """
+    from pyspark import StorageLevel
+
     lines = read_table(spark, tables, "raw_json_docs")
     classified = I.classify_lines(lines).where(F.col("reason").isNull() | (F.col("reason") == "bad_id"))
-    routed = classified.select("_index", "file_name", "line_no", "_id", "body", "received_at", "reason").distinct()
+    routed = (classified.select("_index", "file_name", "line_no", "_id", "body", "received_at", "reason").distinct()
+              .persist(StorageLevel.MEMORY_AND_DISK))
     catalog = read_table(spark, tables, "collection_catalog")
     accepted, refused = R.existing_only(routed, "_index", catalog)
     folder = new_folder(spark, "write_existing_targets_only")
-    docs = (accepted.where(F.col("reason").isNull()).groupBy("_index", "_id")
-            .agg(F.max_by("body", F.struct(*I.ARRIVAL_ORDER)).alias("body")))
-    docs.write.partitionBy("_index").parquet(f"{folder}/collections")
-    refused.select("file_name", "line_no", "_index", F.lit("missing_target").alias("reason")).write.parquet(
-        f"{folder}/refused")
-    counts = routed.groupBy("_index").agg(F.count(F.lit(1)).alias("lines"))
-    known = R.broadcast_if_small(catalog.select(F.col("index_name").alias("_index")).distinct()
-                                 .withColumn("exists", F.lit(True)))
-    return counts.join(known, "_index", "left").select("_index", "lines",
-                                                       F.coalesce("exists", F.lit(False)).alias("exists"))
+    try:
+        docs = (accepted.where(F.col("reason").isNull()).groupBy("_index", "_id")
+                .agg(F.max_by("body", F.struct(*I.ARRIVAL_ORDER)).alias("body")))
+        docs.write.partitionBy("_index").parquet(f"{folder}/collections")
+        refused.select("file_name", "line_no", "_index", F.lit("missing_target").alias("reason")).write.parquet(
+            f"{folder}/refused")
+        known = R.broadcast_if_small(catalog.select(F.col("index_name").alias("_index")).distinct()
+                                     .withColumn("exists", F.lit(True)))
+        counts = routed.groupBy("_index").agg(F.count(F.lit(1)).alias("lines"))
+        (counts.join(known, "_index", "left")
+         .select("_index", "lines", F.coalesce("exists", F.lit(False)).alias("exists"))
+         .write.parquet(f"{folder}/report"))
+    finally:
+        routed.unpersist()
+    return spark.read.parquet(f"{folder}/report")
 
 
 # --- reference SQL ------------------------------------------------------------

@@ -164,8 +164,10 @@ def apply_batches_in_order(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
 
     State ``b`` is written to its own folder before batch ``b + 1`` reads it.
-    The job folder depends only on the input, so a rerun after a stop skips
-    the states already committed.  The report is computed once at the end:
+    All batches are first reduced per (batch, id) in one pass and stored
+    partitioned by batch, so each step reads only its own slice.  The job
+    folder depends only on the input, so a rerun after a stop skips the
+    states already committed.  The report is computed once at the end:
     documents per state come from the written states; an id is inserted by
     batch ``b`` when ``b`` is its first batch and it was not stored before,
     which is exactly "absent from state ``b - 1``".
@@ -176,13 +178,17 @@ def apply_batches_in_order(spark: SparkSession, tables: str) -> DataFrame:
     numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
     target = artist_target(spark, tables)
     schema = target.schema
+    reduced_path = f"{root}/reduced"
+    if not path_exists(spark, f"{reduced_path}/_SUCCESS"):
+        reduced = W.reduce_by_id(batch, "doc_id", "seq", W.ARTIST_FIELDS, by=["batch_no"])
+        reduced.write.mode("overwrite").partitionBy("batch_no").parquet(reduced_path)
+    reduced_all = spark.read.parquet(reduced_path)
     state = target
     for b in numbers:
         folder = f"{root}/state={b:06d}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
-            new_state, _ = W.upsert_write(state, batch.where(F.col("batch_no") == b), W.ARTIST_FIELDS,
-                                          meta=artist_meta())
-            new_state.write.mode("overwrite").parquet(folder)
+            one = reduced_all.where(F.col("batch_no") == str(b)).drop("batch_no")
+            W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta()).write.mode("overwrite").parquet(folder)
         state = spark.read.schema(schema).parquet(folder)
     if not numbers:
         return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")

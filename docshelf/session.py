@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app: str = "docshelf", shuffle_part
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream deduplication state can grow large; keep it in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Partition values such as "007" or "2024.03" must stay text.
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     }
