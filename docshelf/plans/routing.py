@@ -167,7 +167,8 @@ SELECT file_name, line_no, body, received_at,
        CASE WHEN NOT obj THEN 'not_json' WHEN ts IS NULL THEN 'bad_timestamp'
             WHEN it = 'VARCHAR' AND regexp_full_match(id_s, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]*') THEN 'bad_id' END AS reason,
        'ingest-' || strftime(timezone('UTC', ts), '%Y.%m.%d') AS _index,
-       CASE WHEN it IS NULL OR it = 'NULL' THEN 'line:' || file_name || ':' || line_no WHEN it = 'VARCHAR' THEN id_s ELSE id_j END AS _id
+       CASE WHEN it IS NULL OR it = 'NULL' THEN 'auto-' || substr(sha256(file_name || chr(1) || CAST(line_no AS VARCHAR)), 1, 32)
+            WHEN it = 'VARCHAR' THEN id_s ELSE id_j END AS _id
 FROM y
 """
 
@@ -188,3 +189,18 @@ WRITE_EXISTING_TARGETS_ONLY_SQL = f"""
 SELECT _index, count(*) AS lines, _index IN (SELECT index_name FROM collection_catalog) AS exists
 FROM ({_lines_sql()}) WHERE reason IS NULL OR reason = 'bad_id' GROUP BY _index
 """
+
+SAVE_BATCH_ROUTED_BY_TYPE_SQL = """
+WITH b AS (SELECT DISTINCT * FROM doc_writes WHERE media_type IS NOT NULL AND media_type <> '')
+SELECT media_type AS _type, doc_id AS _id, arg_max(struct_pack(n := name, u := url, p := plays), seq).n AS name,
+       arg_max(struct_pack(n := name, u := url, p := plays), seq).u AS url,
+       arg_max(struct_pack(n := name, u := url, p := plays), seq).p AS plays
+FROM b WHERE doc_id IS NOT NULL GROUP BY media_type, doc_id
+UNION ALL
+SELECT media_type, 'auto-' || substr(sha256(CAST(seq AS VARCHAR)), 1, 32), name, url, plays FROM b WHERE doc_id IS NULL
+"""
+
+JSON_INGEST_BY_DAY_SQL = f"""
+SELECT _index, _id, arg_max(body, struct_pack(r := received_at, f := file_name, n := line_no)) AS body
+FROM ({_lines_sql()}) WHERE reason IS NULL GROUP BY _index, _id
+"""

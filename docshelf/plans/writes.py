@@ -500,3 +500,40 @@ SELECT doc_id AS _id, arg_max(struct_pack(v := version), seq).v AS _version, arg
        arg_max(struct_pack(l := CASE WHEN links IS NOT NULL THEN struct_pack(url := links.url) END), seq).l AS links
 FROM doc_writes WHERE doc_type = 'artists' AND doc_id IS NOT NULL GROUP BY doc_id
 """
+
+# Generated ids are 'auto-' and the first 32 hex digits of SHA-256 of the row key.
+_GEN_SEQ = "'auto-' || substr(sha256(CAST(seq AS VARCHAR)), 1, 32)"
+
+INDEX_BATCH_LAST_WINS_SQL = f"""
+WITH b AS {_BATCH}, t AS {_TARGET}, r AS {_LAST.format(batch=_BATCH)}
+SELECT coalesce(t._id, r.doc_id) AS _id, coalesce(t._version, 0) + coalesce(r.k, 0) AS _version,
+       {", ".join(f"CASE WHEN r.doc_id IS NOT NULL THEN r.n.{c} ELSE t.{c} END AS {c}" for c in ["name", "url", "tags", "plays", "rating", "links"])},
+       CASE WHEN r.doc_id IS NOT NULL THEN NULL ELSE t.description END AS description
+FROM t FULL OUTER JOIN r ON t._id = r.doc_id
+UNION ALL
+SELECT {_GEN_SEQ}, 1, name, url, tags, plays, rating, links, NULL FROM b WHERE doc_id IS NULL
+"""
+
+SAVE_WITH_ROW_METADATA_SQL = f"""
+WITH b AS (SELECT DISTINCT seq, name, url, coalesce(meta.id, doc_id) AS eid, coalesce(meta.index, 'music_2024') AS _index,
+                           coalesce(meta.version, version) AS version
+           FROM doc_writes WHERE doc_type = 'artists')
+SELECT _index, eid AS _id, arg_max(struct_pack(n := name, u := url, v := version), seq).n AS name,
+       arg_max(struct_pack(n := name, u := url, v := version), seq).u AS url,
+       arg_max(struct_pack(n := name, u := url, v := version), seq).v AS version
+FROM b WHERE eid IS NOT NULL GROUP BY _index, eid
+UNION ALL
+SELECT _index, {_GEN_SEQ}, name, url, version FROM b WHERE eid IS NULL
+"""
+
+TTL_LIVE_DOCUMENTS_SQL = f"""
+WITH b AS (SELECT DISTINCT seq, doc_id, ttl, coalesce(event_time, received_at) AS ts FROM doc_writes
+           WHERE doc_type = 'artists' AND (ttl IS NULL OR regexp_full_match(ttl, '\\d+(ms|s|m|h|d|w)'))),
+w AS (SELECT doc_id AS _id, arg_max(struct_pack(ts := ts, ttl := ttl), seq) AS r FROM b WHERE doc_id IS NOT NULL GROUP BY doc_id
+      UNION ALL SELECT {_GEN_SEQ}, struct_pack(ts := ts, ttl := ttl) FROM b WHERE doc_id IS NULL),
+e AS (SELECT _id, r.ts AS _timestamp,
+        CASE WHEN r.ttl IS NOT NULL THEN make_timestamp(epoch_us(r.ts) + CAST(regexp_extract(r.ttl, '^(\\d+)', 1) AS BIGINT) *
+          CASE regexp_extract(r.ttl, '^\\d+(ms|s|m|h|d|w)$', 1) WHEN 'ms' THEN 1000 WHEN 's' THEN 1000000 WHEN 'm' THEN 60000000
+               WHEN 'h' THEN 3600000000 WHEN 'd' THEN 86400000000 WHEN 'w' THEN 604800000000 END) END AS expires_at FROM w)
+SELECT _id, _timestamp, expires_at FROM e WHERE expires_at IS NULL OR expires_at > TIMESTAMP '2024-03-31 00:00:00'
+"""
