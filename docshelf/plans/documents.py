@@ -309,3 +309,71 @@ SELECT file_name, line_no,
        list_sort(list_distinct(list_filter(json_keys(body), lambda k: NOT list_contains(m.mapped, k)))) AS dropped
 FROM {OBJECT_LINES_SQL}, m
 """
+
+
+def _blank_sql(t: str, s: str) -> str:
+    return f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND {s} = ''))"
+
+
+def _typed_sql(kind: str, path: str) -> str:
+    """SQL value of one mapped scalar at a JSON path of ``bj`` (NULL when absent, blank or not convertible)."""
+    t, s, j = f"json_type(bj, '{path}')", f"json_extract_string(bj, '{path}')", f"CAST(json_extract(bj, '{path}') AS VARCHAR)"
+    ints = "('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')"
+    if kind == "string":
+        v = f"CASE WHEN {t} = 'VARCHAR' THEN {s} WHEN {t} IN {JSON_NUMBER_TYPES} OR {t} = 'BOOLEAN' THEN {j} END"
+    elif kind == "long":
+        v = (f"CASE WHEN {t} IN {ints} THEN TRY_CAST({s} AS BIGINT) WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({s} AS DECIMAL(38,6))) AS BIGINT) "
+             f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?\\d+') THEN TRY_CAST({s} AS BIGINT) END")
+    elif kind == "double":
+        v = (f"CASE WHEN {t} IN {JSON_NUMBER_TYPES} THEN TRY_CAST({s} AS DOUBLE) "
+             f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({s} AS DOUBLE) END")
+    elif kind == "boolean":
+        v = f"CASE WHEN {t} = 'BOOLEAN' THEN {s} = 'true' WHEN {t} = 'VARCHAR' THEN lower({s}) = 'true' END"
+    elif kind == "date":
+        v = json_date_sql(t, s)
+    else:
+        raise ValueError(kind)
+    return f"CASE WHEN {_blank_sql(t, s)} THEN NULL ELSE {v} END", f"(NOT {_blank_sql(t, s)} AND ({v}) IS NULL)"
+
+
+_CONFORM_SCALARS = [("id", "string", '$."@id"'), ("ts", "date", '$."@timestamp"'), ("media_type", "string", "$.media_type"),
+                    ("name", "string", "$.name"), ("number", "long", "$.number"), ("price", "double", "$.price"),
+                    ("available", "boolean", "$.available")]
+
+
+def _conform_sql() -> str:
+    cols, bads = [], []
+    for name, kind, path in _CONFORM_SCALARS:
+        v, b = _typed_sql(kind, path)
+        cols.append(f"{v} AS {name}")
+        bads.append(b)
+    uv, ub = _typed_sql("string", "$.links.url")
+    pv, pb = _typed_sql("string", "$.links.picture")
+    lt, ls = "json_type(bj, '$.links')", "json_extract_string(bj, '$.links')"
+    cols.append(f"CASE WHEN {lt} = 'OBJECT' THEN struct_pack(url := {uv}, picture := {pv}) END AS links")
+    bads.append(f"(NOT {_blank_sql(lt, ls)} AND ({lt} <> 'OBJECT' OR {ub} OR {pb}))")
+    return (f"SELECT file_name, line_no, {', '.join(c for c in cols)} FROM "
+            f"(SELECT *, body AS bj FROM {OBJECT_LINES_SQL}) WHERE NOT ({' OR '.join(bads)})")
+
+
+CONFORM_RAW_DOCS_TO_MAPPING_SQL = _conform_sql()
+
+
+def _text_or_null_sql(x: str) -> str:
+    return (f"CASE WHEN json_type({x}) = 'VARCHAR' THEN json_extract_string({x}, '$') "
+            f"WHEN json_type({x}) = 'NULL' THEN NULL ELSE CAST({x} AS VARCHAR) END")
+
+
+def _wrap_sql(x: str, elem) -> str:
+    return (f"CASE WHEN json_type({x}) IS NULL OR json_type({x}) = 'NULL' THEN NULL "
+            f"WHEN json_type({x}) = 'ARRAY' THEN list_transform(CAST(json_extract({x}, '$[*]') AS JSON[]), lambda e: {elem('e')}) "
+            f"ELSE [{elem(x)}] END")
+
+
+FIELDS_AS_ARRAY_SQL = f"""
+SELECT file_name, line_no, {_wrap_sql("json_extract(body, '$.tags')", _text_or_null_sql)} AS tags,
+       {_wrap_sql("json_extract(body, '$.nested.bar')", lambda e: (
+           f"struct_pack(date := {_text_or_null_sql(f'json_extract({e}, ' + chr(39) + '$.date' + chr(39) + ')')}, "
+           f"scores := {_wrap_sql(f'json_extract({e}, ' + chr(39) + '$.scores' + chr(39) + ')', lambda s: f'TRY_CAST(json_extract_string({s}, ' + chr(39) + '$' + chr(39) + ') AS BIGINT)')})"))} AS bar
+FROM {OBJECT_LINES_SQL}
+"""
