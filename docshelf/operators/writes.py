@@ -124,12 +124,15 @@ def index_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col:
                 order: str = "seq", meta: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Index: each id's document becomes its last row; rows without an id are appended.
 
-    ``_version`` grows by the number of distinct rows written to the id.
+    ``_version`` grows by the number of distinct rows written to the id.  The
+    whole document is replaced, so body columns the batch does not carry
+    become null.  Index rejects nothing; the empty side table keeps the same
+    shape as the other writes'.
     """
     reduced = reduce_by_id(batch, id_col, order, fields)
     merged = _merge(target, reduced, fields, "full_outer", True, meta)
     appended = _null_id_docs(batch, target, id_col, order, fields, meta)
-    rejected = _rejects(batch.limit(0), F.lit(None).cast("string"), id_col, order)
+    rejected = _rejects(batch.where(F.lit(False)), F.lit(None).cast("string"), id_col, order)
     return merged.unionByName(appended), rejected
 
 
@@ -259,7 +262,12 @@ def versioned_write(target: DataFrame, batch: DataFrame, fields: list[str], id_c
 
 
 def merge_struct(old: Column, new: Column, fields: list[str], ignore_nulls: bool = False) -> Column:
-    """Merge two structs field by field; a null in ``new`` overwrites unless ``ignore_nulls``."""
+    """Merge two structs field by field.
+
+    A null field of ``new`` overwrites (so the merge equals ``new``) unless
+    ``ignore_nulls``, where it keeps the field of ``old``.
+    """
     if ignore_nulls:
-        return F.struct(*[F.coalesce(new.getField(f), old.getField(f)).alias(f) for f in fields])
-    return F.when(new.isNull(), None).otherwise(new)
+        return F.when(new.isNull(), old).otherwise(
+            F.struct(*[F.coalesce(new.getField(f), old.getField(f)).alias(f) for f in fields]))
+    return new

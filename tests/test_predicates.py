@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from docshelf.functions import predicates as P
 from docshelf.functions.globs import glob_matches, prune_globs
