@@ -86,33 +86,69 @@ def _null_id_docs(batch: DataFrame, target: DataFrame, id_col: str, order: str,
     return _new_docs_from_rows(rows, target, fields, generated_id(F.col(order)), F.lit(1), meta)
 
 
-def _merge(target: DataFrame, reduced: DataFrame, fields: list[str], how: str, replace_whole: bool,
-           meta: dict[str, Column] | None, version: Column | None = None) -> DataFrame:
-    """Join the reduced batch to the target and compute each document's new columns."""
-    meta = meta or {}
-    t = target.alias("t")
-    b = reduced.alias("b")
-    joined = t.join(b, F.col("t._id") == F.col("b._id"), how)
-    hit = F.col("b._id").isNotNull()
+def _doc_columns(target: DataFrame, fields: list[str], replace_whole: bool, meta: dict[str, Column],
+                 version, stored: bool) -> list[Column]:
+    """Columns of the new documents; ``stored`` tells whether stored columns ``t.*`` are present."""
     cols = []
     for c in target.columns:
         dtype = target.schema[c].dataType
-        old = F.col(f"t.`{c}`")
+        old = F.col(f"t.`{c}`") if stored else F.lit(None).cast(dtype)
+        hit = F.col("b._id").isNotNull()
         if c == "_id":
-            cols.append(F.coalesce(F.col("t._id"), F.col("b._id")).alias(c))
+            cols.append((F.col("t._id") if stored else F.col("b._id")).alias(c))
         elif c == "_version":
-            v = version if version is not None else F.coalesce(old, F.lit(0)) + F.coalesce(F.col("b._rows"), F.lit(0))
+            v = version(old) if version is not None else F.coalesce(old, F.lit(0)) + F.coalesce(F.col("b._rows"), F.lit(0))
             cols.append(v.cast("bigint").alias(c))
         elif c in fields:
             cols.append(F.when(hit, F.col(f"b._new.`{c}`").cast(dtype)).otherwise(old).alias(c))
         elif c.startswith("_"):
-            fill = meta.get(c, F.lit(None)).cast(dtype)
-            cols.append(F.when(F.col("t._id").isNull(), fill).otherwise(old).alias(c))
+            cols.append((old if stored else meta.get(c, F.lit(None)).cast(dtype)).alias(c))
         elif replace_whole:
             cols.append(F.when(hit, F.lit(None).cast(dtype)).otherwise(old).alias(c))
         else:
             cols.append(old.alias(c))
-    return joined.select(*cols)
+    return cols
+
+
+def _merge(target: DataFrame, reduced: DataFrame, fields: list[str], how: str, replace_whole: bool,
+           meta: dict[str, Column] | None, version=None, small_batch: bool = False) -> DataFrame:
+    """Apply the reduced batch to the target; ``how`` is ``left`` (stored ids only) or ``full_outer``.
+
+    By default a full outer join on ``_id``: the reduced batch is already
+    hash-partitioned by id, so only the target is shuffled, once.  With
+    ``small_batch`` (a batch far smaller than the collection) stored documents
+    meet the batch in a left join, which adaptive execution turns into a
+    broadcast join by measured size so the collection is not shuffled, and new
+    ids come from an anti join against the stored ids alone; the batch is then
+    reduced twice.  ``version`` maps the stored ``_version`` column to the new
+    one (default: stored, or 0, plus the batch's row count).
+    """
+    meta = meta or {}
+    t, b = target.alias("t"), reduced.alias("b")
+    if how not in ("left", "full_outer"):
+        raise ValueError(how)
+    if how == "left" or small_batch:
+        stored = t.join(b, F.col("t._id") == F.col("b._id"), "left").select(
+            *_doc_columns(target, fields, replace_whole, meta, version, True))
+        if how == "left":
+            return stored
+        ids = target.select(F.col("_id").alias("_tid"))
+        fresh = b.join(ids, F.col("b._id") == F.col("_tid"), "left_anti").alias("b")
+        return stored.unionByName(fresh.select(*_doc_columns(target, fields, replace_whole, meta, version, False)))
+    joined = t.join(b, F.col("t._id") == F.col("b._id"), "full_outer")
+    cols = _doc_columns(target, fields, replace_whole, meta, version, True)
+    is_new = F.col("t._id").isNull()
+    fresh_cols = {f.name: c for f, c in zip(target.schema.fields,
+                                            _doc_columns(target, fields, replace_whole, meta, version, False))}
+    out = []
+    for f, c in zip(target.schema.fields, cols):
+        if f.name == "_id":
+            out.append(F.coalesce(F.col("t._id"), F.col("b._id")).alias("_id"))
+        elif f.name.startswith("_") and f.name != "_version":
+            out.append(F.when(is_new, fresh_cols[f.name]).otherwise(c).alias(f.name))
+        else:
+            out.append(c)
+    return joined.select(*out)
 
 
 def _rejects(rows: DataFrame, reason: Column, id_col: str, order: str, extra: list[str] | None = None) -> DataFrame:
@@ -252,7 +288,7 @@ def versioned_write(target: DataFrame, batch: DataFrame, fields: list[str], id_c
                .groupBy(F.col(id_col).alias("_id"))
                .agg(F.max_by(F.struct(*fields, F.col(version_col).alias("_v")), order).alias("_new")))
     merged = _merge(target, winners.withColumn("_rows", F.lit(0)), fields, "full_outer", True, None,
-                    version=F.coalesce(F.col("b._new._v"), F.col("t._version")))
+                    version=lambda old: F.coalesce(F.col("b._new._v"), old))
     conflicts = ok.join(decided.where(~F.col("_applied")), [id_col, order], "left_semi")
     rejected = (_rejects(rows.where(F.col(id_col).isNull()), F.lit("no_id"), id_col, order, [version_col])
                 .unionByName(_rejects(rows.where(F.col(id_col).isNotNull() & F.col(version_col).isNull()),

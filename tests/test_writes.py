@@ -179,3 +179,13 @@ def test_bind_params(spark):
     assert [json.loads(r.p) for r in rows] == [{"delta": 5, "tag": "x", "boost": -2},
                                                {"delta": None, "tag": None, "boost": -2}]
     assert all(json.loads(r.f) == {"boost": 5} for r in rows)
+
+
+@pytest.mark.parametrize("replace_whole", [True, False])
+def test_small_batch_merge_equals_default(spark, replace_whole):
+    _, _, t, b = frames(spark, 12)
+    reduced = W.reduce_by_id(b, "doc_id", "seq", FIELDS)
+    meta = {"note": F.lit("x")}
+    default = W._merge(t, reduced, FIELDS, "full_outer", replace_whole, meta)
+    small = W._merge(t, reduced, FIELDS, "full_outer", replace_whole, meta, small_batch=True)
+    assert rows_by_id(default) == rows_by_id(small)
