@@ -201,10 +201,10 @@ def update_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col:
     """
     reduced = reduce_by_id(batch, id_col, order, fields, ignore_nulls)
     merged = _merge(target, reduced, fields, "left", False, None)
-    rows = distinct_rows(batch, order)
     ids = target.select(F.col("_id").alias(id_col))
-    missing = rows.where(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti")
-    rejected = _rejects(rows.where(F.col(id_col).isNull()), F.lit("no_id"), id_col, order).unionByName(
+    missing = distinct_rows(batch.where(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti"), order)
+    no_id = distinct_rows(batch.where(F.col(id_col).isNull()), order)
+    rejected = _rejects(no_id, F.lit("no_id"), id_col, order).unionByName(
         _rejects(missing, F.lit("document_missing"), id_col, order))
     return merged, rejected
 

@@ -230,25 +230,24 @@ def ttl_live_documents(spark: SparkSession, tables: str, as_of: str = "2024-03-3
 def fanout_to_sinks(spark: SparkSession, tables: str) -> DataFrame:
     """Send every row of the write batch to a keyed collection and to an append-only archive.
 
-    The deduplicated batch is persisted once and both sinks are written from it.
+    The input is read once: the deduplicated batch is written to the archive,
+    and the keyed collection is built from the archive's files.  Nothing is
+    cached on executors, and a lost executor only repeats a task.
     """
-    from pyspark import StorageLevel
-
-    rows = W.distinct_rows(read_table(spark, tables, "doc_writes")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        folder = new_folder(spark, "fanout_to_sinks")
-        rows.write.parquet(f"{folder}/archive")
-        keyed = (rows.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
-                 .agg(F.max_by(F.struct(*[c for c in rows.columns if c != "doc_id"]), "seq").alias("doc"))
-                 .select("_id", "doc.*"))
-        loose = rows.where(F.col("doc_id").isNull()).select(generated_id(F.col("seq")).alias("_id"),
-                                                           *[c for c in rows.columns if c != "doc_id"])
-        keyed.unionByName(loose).write.parquet(f"{folder}/keyed")
-    finally:
-        rows.unpersist()
+    rows = W.distinct_rows(read_table(spark, tables, "doc_writes"))
+    folder = new_folder(spark, "fanout_to_sinks")
+    rows.write.parquet(f"{folder}/archive")
+    archive = spark.read.schema(rows.schema).parquet(f"{folder}/archive")
+    body = [c for c in archive.columns if c != "doc_id"]
+    keyed = (archive.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.max_by(F.struct(*body), "seq").alias("doc")).select("_id", "doc.*"))
+    loose = archive.where(F.col("doc_id").isNull()).select(generated_id(F.col("seq")).alias("_id"), *body)
+    keyed.unionByName(loose).write.parquet(f"{folder}/keyed")
+
     def count(name):
         return spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("sink"), "documents")
+
     return count("keyed").unionByName(count("archive"))
 
 
