@@ -34,6 +34,7 @@ def test_json_paths_absent_null_value(spark):
 
 
 def test_coercions(spark):
+    # Made up for the test: numbers and booleans as strings, and broken base64.
     good = base64.b64encode(b"hi").decode()
     bodies = [{"number": "735", "available": "TRUE", "payload": good}, {"number": "12abc", "available": "yes"},
               {"number": "null"}, {"number": -4, "available": False, "payload": "%%"}, {"number": "", "available": ""},
@@ -77,6 +78,7 @@ def test_fields_as_array(spark):
 
 
 def test_conform_and_rejects(spark):
+    # Made up for the test: values that cannot take their mapped type.
     bodies = ['{"n": "7", "b": "True", "o": {"u": 5}}', '{"n": 2.9, "o": {"u": "x"}}', '{"n": "x1"}', '{"o": "flat"}']
     df = lines(spark, bodies).withColumn("v", J.parse("body"))
     out = O.conform(df, F.col("v"), [("n", "long"), ("b", "boolean"), ("o", "object"), ("o.u", "string")])
@@ -98,6 +100,7 @@ def test_infer_mapping(spark):
 
 
 def test_ingest_last_line_wins(spark):
+    # Made up for the test, including a line that is deliberately not JSON.
     bodies = ['{"@id": "a", "@timestamp": "2024-03-01T10:00:00Z", "k": 1}', '{"@id": "a", "@timestamp": 1709287200000, "k": 2}',
               'not json', '{"@id": "  ", "@timestamp": "2024-03-01"}', '{"@timestamp": "2024-03-02"}', '{"@id": 7}']
     docs, quarantine = I.ingest(lines(spark, bodies))
@@ -127,6 +130,7 @@ def test_geo_points_and_shapes(spark):
 
 
 def test_bulk_triage(spark):
+    # A bulk response made up for the test.
     body = json.dumps({"items": [
         {"index": {"_id": "1", "status": 201}},
         {"index": {"_id": "2", "status": 429, "error": "EsRejectedExecutionException[queue full]"}},

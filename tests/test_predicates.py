@@ -65,7 +65,7 @@ def test_tokens_unicode_and_literals():
 
 @pytest.fixture(scope="module")
 def texts(spark):
-    # Odd rows on purpose: null, blank, accents, Greek letters, punctuation inside words.
+    # Made up for the test, odd on purpose: null, blank, accents, Greek letters, punctuation inside words.
     rows = [(1, "Golden river"), (2, None), (3, "   "), (4, "CAFÉ de la gare"), (5, "cafe"), (6, "Κάρα ra-ra"),
             (7, "big.iguana"), (8, "ri*val golden"), (9, "goldfish RIVER")]
     return spark.createDataFrame(rows, "id int, t string")
