@@ -82,16 +82,22 @@ def conformed(spark: SparkSession, tables: str, converters: dict | None = None)
 
 
 def conform_raw_docs_to_mapping(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw documents typed by the ingest-* mapping; documents with a value that cannot take its type are rejected."""
-    typed = conformed(spark, tables)
+    """Raw documents typed by the ingest-* mapping; documents with a value that cannot take its type are rejected.
+
+    The lines are typed once and written; the accepted documents and the
+    rejects table (file_name, line_no, first failing field, its raw text)
+    are both read from that output.
+    """
+    typed = conformed(spark, tables).select(
+        *LINE_KEY, F.col("`@id`").alias("id"), F.col("`@timestamp`").alias("ts"), "media_type", "name", "number",
+        "price", "available", F.when(F.col("links").isNotNull(), F.struct("links.url", "links.picture")).alias("links"),
+        "_failed", "_failed_raw")
     folder = new_folder(spark, "conform_raw_docs_to_mapping")
-    rejects = typed.where(F.col("_failed").isNotNull()).select(
-        *LINE_KEY, F.col("_failed").alias("field"), F.col("_failed_raw").alias("raw"))
-    rejects.write.parquet(f"{folder}/rejected")
-    good = typed.where(F.col("_failed").isNull()).select(
-        *LINE_KEY, F.col("`@id`").alias("id"), F.col("`@timestamp`").alias("ts"), "media_type", "name",
-        "number", "price", "available", F.struct("links.url", "links.picture").alias("links_s"), "links")
-    return good.withColumn("links", F.when(F.col("links").isNotNull(), F.col("links_s"))).drop("links_s")
+    typed.write.parquet(f"{folder}/typed")
+    written = spark.read.schema(typed.schema).parquet(f"{folder}/typed")
+    written.where(F.col("_failed").isNotNull()).select(
+        *LINE_KEY, F.col("_failed").alias("field"), F.col("_failed_raw").alias("raw")).write.parquet(f"{folder}/rejected")
+    return written.where(F.col("_failed").isNull()).drop("_failed", "_failed_raw")
 
 
 def infer_mapping_from_json(spark: SparkSession, tables: str) -> DataFrame:
