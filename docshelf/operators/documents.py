@@ -8,7 +8,6 @@ field types) are read on the driver; rows never are.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,47 +230,56 @@ def value_type(x) -> Column:
             .when(k == "string", F.when(D.is_iso(s), "date").otherwise("string")))
 
 
-def infer_mapping(df: DataFrame, v: Column, order: list[str], max_depth: int = 64) -> tuple[DataFrame, list]:
+def json_nodes(df: DataFrame, v: Column, keep: list[str], max_depth: int = 64) -> DataFrame:
+    """Every value inside each JSON document, one row per value: ``keep`` columns, ``path``, ``pos``, ``x``.
+
+    Object members extend the dotted path; array elements keep their array's
+    path.  ``pos`` is the list of member/element positions from the root, for
+    document order.  The walk is one recursive query over ``variant_explode``,
+    so Spark expands all levels itself.
+    """
+    import uuid
+
+    view = f"docshelf_nodes_{uuid.uuid4().hex}"
+    df.select(*[F.col(c) for c in keep], v.alias("_v")).createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in keep)
+    n_cols = ", ".join(f"n.`{c}`" for c in keep)
+    spark = df.sparkSession
+    nodes = spark.sql(f"""
+        WITH RECURSIVE nodes({cols}, path, pos, x, depth) AS (
+          SELECT {cols}, CAST('' AS STRING), CAST(array() AS ARRAY<INT>), _v, 0 FROM {view}
+          UNION ALL
+          SELECT {n_cols},
+                 CASE WHEN e.key IS NULL THEN n.path WHEN n.path = '' THEN e.key ELSE n.path || '.' || e.key END,
+                 array_append(n.pos, e.pos), e.value, n.depth + 1
+          FROM nodes n, LATERAL variant_explode(n.x) AS e
+          WHERE n.depth < {int(max_depth)})
+        SELECT {cols}, path, pos, x FROM nodes WHERE path <> ''""")
+    spark.catalog.dropTempView(view)
+    return nodes
+
+
+def infer_mapping(df: DataFrame, v: Column, order: list[str], max_depth: int = 64) -> DataFrame:
     """Each path's type over all documents, widening long+double and date+string; other mixes conflict.
 
-    Objects are walked level by level with ``explode`` of a variant map or
-    array; each level is persisted so the walk reads the input once.  A
-    conflicting path takes the type of its first value in ``order``.
+    Values are those of :func:`json_nodes` (objects described and descended,
+    array elements counted under the array's path, nulls and empty arrays
+    counting nothing).  A conflicting path takes the type of its first value
+    in ``order`` (then document order).
     """
-    frontier = df.select(*[F.col(c) for c in order], F.lit("").alias("path"), v.alias("x"),
-                         F.array().cast("array<int>").alias("pos"))
-    emitted = []
-    persisted = []
-    for _ in range(max_depth):
-        typed = frontier.withColumn("_t", value_type(F.col("x")))
-        emitted.append(typed.where(F.col("_t").isNotNull() & (F.col("path") != ""))
-                       .select(*order, "path", "pos", F.col("_t").alias("type")))
-        k = J.kind(F.col("x"))
-        objs = frontier.where(k == "object").select(
-            *order, "path", "pos", F.posexplode(J.as_object(F.col("x"))).alias("i", "key", "x"))
-        objs = objs.select(*order, F.when(F.col("path") == "", F.col("key"))
-                           .otherwise(F.concat_ws(".", "path", "key")).alias("path"), "x",
-                           F.array_append("pos", F.col("i")).alias("pos"))
-        arrs = frontier.where(k == "array").select(
-            *order, "path", "pos", F.posexplode(J.as_array(F.col("x"))).alias("i", "x"))
-        arrs = arrs.select(*order, "path", "x", F.array_append("pos", F.col("i")).alias("pos"))
-        nxt = objs.unionByName(arrs).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(nxt)
-        if nxt.isEmpty():
-            break
-        frontier = nxt
-    values = emitted[0]
-    for e in emitted[1:]:
-        values = values.unionByName(e)
+    nodes = json_nodes(df, v, order, max_depth)
+    values = nodes.withColumn("type", value_type(F.col("x"))).where(F.col("type").isNotNull())
     first_key = F.struct(*[F.col(c) for c in order], F.col("pos"))
     per_path = values.groupBy("path").agg(F.collect_set("type").alias("types"),
                                           F.min_by("type", first_key).alias("first"))
     types = F.col("types")
-    only = lambda allowed: F.forall(types, lambda t: t.isin(*allowed))
+
+    def only(allowed):
+        return F.forall(types, lambda t: t.isin(*allowed))
+
     field_type = (F.when(F.size(types) == 1, types[0])
                   .when(only(["long", "double"]), "double")
                   .when(only(["date", "string"]), "string")
                   .otherwise(F.col("first")))
     conflict = (F.size(types) > 1) & ~only(["long", "double"]) & ~only(["date", "string"])
-    result = per_path.select("path", field_type.alias("field_type"), conflict.alias("conflict"))
-    return result, persisted
+    return per_path.select("path", field_type.alias("field_type"), conflict.alias("conflict"))

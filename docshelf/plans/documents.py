@@ -104,14 +104,7 @@ def infer_mapping_from_json(spark: SparkSession, tables: str) -> DataFrame:
     """Each field path's type derived from all raw documents, with conflicts reported."""
     docs = raw_objects(spark, tables).select(*LINE_KEY, "received_at", "body").distinct().withColumn(
         "v", J.parse("body"))
-    result, levels = O.infer_mapping(docs, F.col("v"), ["received_at", "file_name", "line_no"])
-    folder = new_folder(spark, "infer_mapping_from_json")
-    try:
-        result.write.parquet(folder)
-    finally:
-        for lv in levels:
-            lv.unpersist()
-    return spark.read.schema(result.schema).parquet(folder)
+    return O.infer_mapping(docs, F.col("v"), ["received_at", "file_name", "line_no"])
 
 
 def coerce_values(spark: SparkSession, tables: str) -> DataFrame:

@@ -91,10 +91,8 @@ def test_conform_and_rejects(spark):
 def test_infer_mapping(spark):
     bodies = ['{"a": 1, "d": "2024-01-01", "m": [1, "w"], "o": {"x": 1.5}}', '{"a": 2.5, "d": "text", "o": [{"x": 2}]}']
     df = lines(spark, bodies).withColumn("v", J.parse("body"))
-    result, levels = O.infer_mapping(df, F.col("v"), ["received_at", "file_name", "line_no"])
+    result = O.infer_mapping(df, F.col("v"), ["received_at", "file_name", "line_no"])
     got = {r.path: (r.field_type, r.conflict) for r in result.collect()}
-    for lv in levels:
-        lv.unpersist()
     assert got == {"a": ("double", False), "d": ("string", False), "m": ("long", True), "o": ("object", False),
                    "o.x": ("double", False)}
 
