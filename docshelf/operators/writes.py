@@ -173,9 +173,9 @@ def index_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col:
 
 
 def upsert_reduced(target: DataFrame, reduced: DataFrame, fields: list[str],
-                   meta: dict[str, Column] | None = None) -> DataFrame:
-    """Upsert of a batch already reduced by :func:`reduce_by_id`."""
-    return _merge(target, reduced, fields, "full_outer", False, meta)
+                   meta: dict[str, Column] | None = None, small_batch: bool = False) -> DataFrame:
+    """Upsert of a batch already reduced by :func:`reduce_by_id` (see :func:`_merge` for ``small_batch``)."""
+    return _merge(target, reduced, fields, "full_outer", False, meta, small_batch=small_batch)
 
 
 def upsert_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col: str = "doc_id",

@@ -160,7 +160,7 @@ def write_children_with_parent(spark: SparkSession, tables: str) -> DataFrame:
     return out["collection"].select("_id", "_parent", "_routing", "_version", "name")
 
 
-def apply_batches_in_order(spark: SparkSession, tables: str) -> DataFrame:
+def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool = False) -> DataFrame:
     """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
 
     State ``b`` is written to its own folder before batch ``b + 1`` reads it.
@@ -188,7 +188,8 @@ def apply_batches_in_order(spark: SparkSession, tables: str) -> DataFrame:
         folder = f"{root}/state={b:06d}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             one = reduced_all.where(F.col("batch_no") == str(b)).drop("batch_no")
-            W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta()).write.mode("overwrite").parquet(folder)
+            W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta(), small_batch=small_batch) \
+                .write.mode("overwrite").parquet(folder)
         state = spark.read.schema(schema).parquet(folder)
     if not numbers:
         return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")
