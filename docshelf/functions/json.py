@@ -127,3 +127,25 @@ def wrap_array(v) -> Column:
 
 def to_json_keep_nulls(c: Column) -> Column:
     return F.to_json(c, {"ignoreNullFields": "false"})
+
+
+def tuple_json(fields: list[str], named: bool = True) -> Column:
+    """A tuple as JSON: a named object, or a positional array of its values (nulls kept)."""
+    if named:
+        return to_json_keep_nulls(F.struct(*fields))
+    return F.to_json(F.array(*[F.col(c).cast("variant") for c in fields]))
+
+
+def bag_json(bag, fields: list[str], named: bool = True) -> Column:
+    """A bag (array of tuples) as a JSON array of tuples in either form."""
+    bag = _col(bag)
+    if named:
+        return to_json_keep_nulls(F.transform(bag, lambda t: F.struct(*[t[c].alias(c) for c in fields])))
+    return F.to_json(F.transform(bag, lambda t: F.array(*[t[c].cast("variant") for c in fields])))
+
+
+def rows_to_json(cols: dict[str, Column], converters: dict | None = None, keep_nulls: bool = True) -> Column:
+    """A document as JSON text; ``converters`` maps a field to user code applied to its value on the way out."""
+    converters = converters or {}
+    parts = [(converters[n](c) if n in converters else c).alias(n) for n, c in cols.items()]
+    return to_json_keep_nulls(F.struct(*parts)) if keep_nulls else F.to_json(F.struct(*parts))

@@ -143,6 +143,11 @@ def any_of(*preds: Column) -> Column:
     return reduce(lambda a, b: a | b, preds, F.lit(False))
 
 
+def query_and_filters(query: Column | None, *filters: Column) -> Column:
+    """A collection's base query ANDed with later filters; no query means match all."""
+    return all_of(query if query is not None else match_all(), *filters)
+
+
 def search(terms_text: str, fields: list[str], operator: str = "and", analyzer: str = "standard") -> Column:
     """Words over several fields: a word ending in ``*`` is a token prefix, others whole tokens.
 

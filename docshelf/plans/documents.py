@@ -200,8 +200,8 @@ TUPLE_FIELDS = ["title", "author", "lang", "body", "source", "number"]
 def tuples_and_bags(spark: SparkSession, tables: str) -> DataFrame:
     """Stream tuples as JSON in both forms: a named object and a positional array."""
     t = read_table(spark, tables, "tuple_log").dropDuplicates(["msg_id", "attempt"])
-    named = J.to_json_keep_nulls(F.struct(*TUPLE_FIELDS))
-    positional = F.to_json(F.array(*[F.col(c).cast("variant") for c in TUPLE_FIELDS]))
+    named = J.tuple_json(TUPLE_FIELDS, named=True)
+    positional = J.tuple_json(TUPLE_FIELDS, named=False)
     return t.select("msg_id", "attempt", named.alias("named"), positional.alias("positional"))
 
 

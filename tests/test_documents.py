@@ -144,3 +144,24 @@ def test_bulk_triage(spark):
     assert (final.docs_sent, final.accepted, final.fatal, final.unresolved, final.attempts) == (4, 1, 2, 1, 2)
     stats = B.write_stats(df).first()
     assert (stats.requests, stats.calls, stats.retries, stats.docs_retried) == (1, 2, 1, 2)
+
+
+def test_tuples_bags_and_write_converters(spark):
+    df = spark.createDataFrame([(1, "a", None, [(1, "x"), (2, None)])],
+                               "n int, s string, z string, bag array<struct<k:int,v:string>>")
+    row = df.select(J.tuple_json(["s", "n", "z"]), J.tuple_json(["s", "n", "z"], named=False),
+                    J.bag_json("bag", ["k", "v"]), J.bag_json("bag", ["k", "v"], named=False),
+                    J.rows_to_json({"s": F.col("s"), "n": F.col("n")}, {"s": F.upper})).first()
+    assert json.loads(row[0]) == {"s": "a", "n": 1, "z": None}
+    assert json.loads(row[1]) == ["a", 1, None]
+    assert json.loads(row[2]) == [{"k": 1, "v": "x"}, {"k": 2, "v": None}]
+    assert json.loads(row[3]) == [[1, "x"], [2, None]]
+    assert json.loads(row[4]) == {"s": "A", "n": 1}
+
+
+def test_query_and_filters(spark):
+    from docshelf.functions import predicates as P
+
+    df = spark.createDataFrame([(1, "night owl"), (2, "day"), (3, None)], "id int, d string")
+    assert [r.id for r in df.where(P.query_and_filters(P.match("d", "night"), F.col("id") < 5)).collect()] == [1]
+    assert df.where(P.query_and_filters(None)).count() == 3
