@@ -15,10 +15,11 @@ from docshelf.functions import dates as D
 from docshelf.functions.json import generated_id
 from docshelf.operators import scripts as S
 from docshelf.operators import writes as W
-from docshelf.session import new_folder, path_exists, stable_folder
+from docshelf.session import new_folder, stable_folder
 from docshelf.sources import store
 from docshelf.sources.collections import read_collection
 from docshelf.sources.tables import read_table, table_path
+from docshelf.streaming import sinks
 
 ARTISTS = ("music_2024", "artists")
 ARTIST_COLUMNS = ["_id", "_version", "name", "url", "tags", "plays", "rating", "links", "description"]
@@ -178,24 +179,27 @@ def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool =
     numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
     target = artist_target(spark, tables)
     schema = target.schema
-    reduced_path = f"{root}/reduced"
-    if not path_exists(spark, f"{reduced_path}/_SUCCESS"):
+    reduced_root = f"{root}/reduced"
+    reduced_path = sinks.committed_folder(spark, reduced_root, 0)
+    if reduced_path is None:
         reduced = W.reduce_by_id(batch, "doc_id", "seq", W.ARTIST_FIELDS, by=["batch_no"])
-        reduced.write.mode("overwrite").partitionBy("batch_no").parquet(reduced_path)
+        reduced_path = sinks.write_once(spark, reduced_root, 0, reduced, partition_by=["batch_no"])
     reduced_all = spark.read.parquet(reduced_path)
     state = target
+    states = {}
     for b in numbers:
-        folder = f"{root}/state={b:06d}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
+        folder = sinks.committed_folder(spark, f"{root}/states", b)
+        if folder is None:
             one = reduced_all.where(F.col("batch_no") == str(b)).drop("batch_no")
-            W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta(), small_batch=small_batch) \
-                .write.mode("overwrite").parquet(folder)
+            new_state = W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta(), small_batch=small_batch)
+            folder = sinks.write_once(spark, f"{root}/states", b, new_state)
+        states[b] = folder
         state = spark.read.schema(schema).parquet(folder)
     if not numbers:
         return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")
     sizes = None
     for b in numbers:
-        one = spark.read.schema(schema).parquet(f"{root}/state={b:06d}").agg(F.count(F.lit(1)).alias("documents")) \
+        one = spark.read.schema(schema).parquet(states[b]).agg(F.count(F.lit(1)).alias("documents")) \
             .select(F.lit(b).cast("int").alias("batch_no"), "documents")
         sizes = one if sizes is None else sizes.unionByName(one)
     rows = W.distinct_rows(batch)

@@ -48,6 +48,14 @@ def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
+def committed_folder(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed folder of one batch id (its first attempt or a retry), or None."""
+    for f in committed_folders(spark, root):
+        if int(f.rsplit("batch=", 1)[1].split(".")[0]) == batch_id:
+            return f
+    return None
+
+
 def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """The committed folder of the highest micro-batch id (below ``before`` when given)."""
     best = None

@@ -86,3 +86,18 @@ def test_dead_letter_policy(spark, stream_tables):
     for m, a in attempts.items():
         assert out[m].deliveries == len(a) and out[m].last_attempt == max(a)
         assert out[m].outcome == ("written" if max(a) <= 6 else "dead_letter")
+
+
+def test_write_once_leaves_interrupted_attempts(spark):
+    from docshelf.streaming import sinks
+
+    root = tempfile.mkdtemp(prefix="docshelf-sink-")
+    half = os.path.join(root, "batch=000000000001")
+    os.makedirs(half)
+    open(os.path.join(half, "part-0.parquet"), "w").close()
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    written = sinks.write_once(spark, root, 1, df)
+    assert written != half and os.path.exists(os.path.join(half, "part-0.parquet"))
+    assert sinks.committed_folder(spark, root, 1) == written
+    assert sinks.write_once(spark, root, 1, df) == written
+    assert sinks.read_committed(spark, root, "k int, v string").count() == 1
