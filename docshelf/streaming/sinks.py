@@ -23,9 +23,10 @@ def write_once(spark: SparkSession, root: str, batch_id: int, df: DataFrame, par
     An attempt that died half-way leaves an uncommitted folder; the retry
     writes beside it under a fresh name and readers ignore uncommitted folders.
     """
+    done = committed_folder(spark, root, batch_id)
+    if done is not None:
+        return done
     folder = batch_folder(root, batch_id)
-    if committed(spark, folder):
-        return folder
     if path_exists(spark, folder):
         folder = f"{folder}.retry-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
@@ -35,9 +36,17 @@ def write_once(spark: SparkSession, root: str, batch_id: int, df: DataFrame, par
     return folder
 
 
+def _batch_id(folder: str) -> int:
+    return int(folder.rsplit("batch=", 1)[1].split(".")[0])
+
+
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root}/{n}" for n in list_children(spark, root)
-            if n.startswith("batch=") and committed(spark, f"{root}/{n}")]
+    """One committed folder per batch id (the first in name order when attempts raced)."""
+    seen: dict[int, str] = {}
+    for n in list_children(spark, root):
+        if n.startswith("batch=") and committed(spark, f"{root}/{n}"):
+            seen.setdefault(_batch_id(n), f"{root}/{n}")
+    return [seen[k] for k in sorted(seen)]
 
 
 def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -51,7 +60,7 @@ def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
 def committed_folder(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """The committed folder of one batch id (its first attempt or a retry), or None."""
     for f in committed_folders(spark, root):
-        if int(f.rsplit("batch=", 1)[1].split(".")[0]) == batch_id:
+        if _batch_id(f) == batch_id:
             return f
     return None
 
@@ -60,7 +69,7 @@ def latest_committed(spark: SparkSession, root: str, before: int | None = None)
     """The committed folder of the highest micro-batch id (below ``before`` when given)."""
     best = None
     for f in committed_folders(spark, root):
-        bid = int(f.rsplit("batch=", 1)[1].split(".")[0])
+        bid = _batch_id(f)
         if before is not None and bid >= before:
             continue
         if best is None or bid >= best[0]:
