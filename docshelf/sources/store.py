@@ -18,10 +18,10 @@ class SaveModeError(RuntimeError):
     """Save mode ``error`` met a collection that already holds documents."""
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, committed_only: bool = True) -> list[int]:
     out = []
     for name in list_children(spark, path):
-        if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+        if name.startswith("v=") and (not committed_only or path_exists(spark, f"{path}/{name}/_SUCCESS")):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -41,8 +41,12 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 
 def write(spark: SparkSession, path: str, docs: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """Save ``docs`` as the next version and return it as read back from storage."""
-    versions = _versions(spark, path)
+    """Save ``docs`` as the next version and return it as read back from storage.
+
+    The number follows every existing attempt, committed or not, so a version
+    left half-written by a failed job is never reused or removed.
+    """
+    versions = _versions(spark, path, committed_only=False)
     folder = f"{path}/v={(versions[-1] + 1 if versions else 1):06d}"
     writer = docs.write.mode("errorifexists")
     if partition_by:

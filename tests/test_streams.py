@@ -101,3 +101,20 @@ def test_write_once_leaves_interrupted_attempts(spark):
     assert sinks.committed_folder(spark, root, 1) == written
     assert sinks.write_once(spark, root, 1, df) == written
     assert sinks.read_committed(spark, root, "k int, v string").count() == 1
+
+
+def test_store_skips_failed_versions(spark):
+    from docshelf.sources import store
+
+    root = tempfile.mkdtemp(prefix="docshelf-store-")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.write(spark, root, df)
+    os.makedirs(os.path.join(root, "v=000002"))
+    store.write(spark, root, df.union(df))
+    assert store.current(spark, root).endswith("v=000003")
+    assert store.read(spark, root).count() == 2
+    with pytest.raises(store.SaveModeError):
+        store.save(spark, root, df, "error")
+    assert store.save(spark, root, df, "ignore") == "skipped"
+    store.save(spark, root, df, "overwrite")
+    assert store.read(spark, root).count() == 1
