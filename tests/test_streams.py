@@ -118,3 +118,12 @@ def test_store_skips_failed_versions(spark):
     assert store.save(spark, root, df, "ignore") == "skipped"
     store.save(spark, root, df, "overwrite")
     assert store.read(spark, root).count() == 1
+
+
+def test_tuple_stream_on_timer_equals_drained(spark, stream_tables):
+    src, work = stream_tables
+    os.symlink(os.path.join(src, "tuple_log.parquet"), os.path.join(work, "tuple_log.parquet"))
+    timed = jobs.stream_tuples_to_collections(spark, work, processing_time="1 second", root=os.path.join(work, "timed"))
+    drained = jobs.stream_tuples_to_collections(spark, work, root=os.path.join(work, "drained"))
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(timed) == rows(drained)
