@@ -376,3 +376,29 @@ SELECT file_name, line_no, {_wrap_sql("json_extract(body, '$.tags')", _text_or_n
            f"scores := {_wrap_sql(f'json_extract({e}, ' + chr(39) + '$.scores' + chr(39) + ')', lambda s: f'TRY_CAST(json_extract_string({s}, ' + chr(39) + '$' + chr(39) + ') AS BIGINT)')})"))} AS bar
 FROM {OBJECT_LINES_SQL}
 """
+
+INFER_MAPPING_FROM_JSON_SQL = f"""
+WITH l AS {OBJECT_LINES_SQL},
+n AS (SELECT l.received_at, l.file_name, l.line_no, t.id, t.type,
+             replace(regexp_replace(regexp_replace(t.fullkey, '\\[\\d+\\]', '', 'g'), '^\\$\\.?', ''), '"', '') AS path,
+             CASE WHEN t.type = 'VARCHAR' THEN t.value ->> '$' END AS s
+      FROM l, json_tree(l.body) AS t),
+v AS (SELECT *, CASE WHEN type = 'OBJECT' THEN 'object'
+                     WHEN type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT') THEN 'long'
+                     WHEN type = 'DOUBLE' THEN 'double'
+                     WHEN type = 'BOOLEAN' THEN 'boolean'
+                     WHEN type = 'VARCHAR' THEN CASE WHEN {json_date_sql("'VARCHAR'", 's')} IS NOT NULL THEN 'date' ELSE 'string' END
+                END AS vt
+      FROM n WHERE path <> ''),
+p AS (SELECT path, list_distinct(list(vt)) AS types,
+             arg_min(vt, struct_pack(r := received_at, f := file_name, n := line_no, i := id)) AS first
+      FROM v WHERE vt IS NOT NULL GROUP BY path)
+SELECT path,
+       CASE WHEN len(types) = 1 THEN types[1]
+            WHEN list_bool_and(list_transform(types, lambda t: t IN ('long', 'double'))) THEN 'double'
+            WHEN list_bool_and(list_transform(types, lambda t: t IN ('date', 'string'))) THEN 'string'
+            ELSE first END AS field_type,
+       len(types) > 1 AND NOT list_bool_and(list_transform(types, lambda t: t IN ('long', 'double')))
+                      AND NOT list_bool_and(list_transform(types, lambda t: t IN ('date', 'string'))) AS conflict
+FROM p
+"""
