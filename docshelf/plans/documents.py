@@ -402,3 +402,21 @@ SELECT path,
                       AND NOT list_bool_and(list_transform(types, lambda t: t IN ('date', 'string'))) AS conflict
 FROM p
 """
+
+TUPLES_AND_BAGS_SQL = """
+SELECT DISTINCT msg_id, attempt,
+       to_json(struct_pack(title := title, author := author, lang := lang, body := body, source := source, number := number)) AS named,
+       '[' || concat_ws(',', coalesce(to_json(title), 'null'), coalesce(to_json(author), 'null'), coalesce(to_json(lang), 'null'),
+                       coalesce(to_json(body), 'null'), coalesce(to_json(source), 'null'), coalesce(to_json(number), 'null')) || ']' AS positional
+FROM tuple_log
+"""
+
+# Epoch milliseconds rounded down (before 1970 too), as the jobs write them.
+_MS = "CAST(floor(epoch_us({}) / 1000) AS BIGINT)"
+_TRACKS_SQL = f"list_transform(tracks, lambda t: struct_pack(title := t.title, released := {_MS.format('t.released')}, scores := t.scores))"
+ROWS_TO_JSON_SQL = f"""
+SELECT _id, to_json(struct_pack(name := name, description := description, url := url, pictures := pictures, genre := genre,
+                                tags := tags, plays := plays, rating := rating, released := {_MS.format('released')}, links := links,
+                                tracks := {_TRACKS_SQL})) AS json
+FROM collection_docs WHERE _index = 'music_2024' AND _type = 'albums'
+"""

@@ -541,3 +541,8 @@ e AS (SELECT _id, r.ts AS _timestamp,
                WHEN 'h' THEN 3600000000 WHEN 'd' THEN 86400000000 WHEN 'w' THEN 604800000000 END) END AS expires_at FROM w)
 SELECT _id, _timestamp, expires_at FROM e WHERE expires_at IS NULL OR expires_at > TIMESTAMP '2024-03-31 00:00:00'
 """
+
+SCRIPT_PARAMS_BINDING_SQL = f"""
+SELECT seq, to_json(struct_pack(delta := plays, tag := media_type, boost := -2)) AS params, '{{"boost": 5}}' AS fixed_params
+FROM {_BATCH}
+"""
