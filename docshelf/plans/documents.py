@@ -420,3 +420,15 @@ SELECT _id, to_json(struct_pack(name := name, description := description, url :=
                                 tracks := {_TRACKS_SQL})) AS json
 FROM collection_docs WHERE _index = 'music_2024' AND _type = 'albums'
 """
+
+FORMAT_DATES_SQL = """
+WITH d AS (SELECT _index, _type, _id, CAST(floor(epoch_us(released) / 1000) AS BIGINT) AS ms FROM collection_docs)
+SELECT _index, _type, _id, ms AS released_ms,
+       strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN ((ms % 1000) + 1000) % 1000 <> 0 THEN '.' || lpad(CAST(((ms % 1000) + 1000) % 1000 AS VARCHAR), 3, '0') ELSE '' END
+         || 'Z' AS released_iso
+FROM d
+"""
+
+# Compared as parsed JSON after dropping null members: the stored source has no value for them.
+SCAN_AS_JSON_TEXT_JSON_SQL = ROWS_TO_JSON_SQL

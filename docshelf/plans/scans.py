@@ -184,3 +184,5 @@ GROUP_TO_NESTED_SQL = """
 SELECT doc_id AS _id, list_sort(list(struct_pack(seq := seq, name := name, plays := plays))) AS writes
 FROM doc_writes WHERE doc_type = 'artists' GROUP BY doc_id
 """
+
+SCAN_MISSING_AS_EMPTY_SQL = "SELECT _id, name FROM collection_docs WHERE _index = 'music_2022' AND _type = 'artists'"

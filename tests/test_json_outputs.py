@@ -41,3 +41,19 @@ def test_json_output_matches_sql(spark, data_dir, name, scale):
     assert len(got) == len(want)
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, diff[:2]
+
+
+def drop_nulls(v):
+    if isinstance(v, dict):
+        return {k: drop_nulls(x) for k, x in v.items() if x is not None}
+    if isinstance(v, list):
+        return [drop_nulls(x) for x in v]
+    return v
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_as_json_text_drops_nulls(spark, data_dir, scale):
+    tables = os.path.join(data_dir, scale)
+    got = {r[0]: json.loads(r[1]) for r in documents.scan_as_json_text(spark, tables).collect()}
+    want = {r[0]: drop_nulls(json.loads(r[1])) for r in duck(tables).execute(documents.SCAN_AS_JSON_TEXT_JSON_SQL).fetchall()}
+    assert got == want
