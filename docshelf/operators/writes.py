@@ -307,3 +307,20 @@ def merge_struct(old: Column, new: Column, fields: list[str], ignore_nulls: bool
         return F.when(new.isNull(), old).otherwise(
             F.struct(*[F.coalesce(new.getField(f), old.getField(f)).alias(f) for f in fields]))
     return new
+
+
+def diff_collections(before: DataFrame, after: DataFrame, fields: list[str], key: str = "_id") -> DataFrame:
+    """Per document: ``added``, ``removed``, ``changed`` or ``unchanged``, and the fields that differ.
+
+    Fields compare null-safely, so a value that becomes null counts as a change.
+    """
+    b = before.select(key, *[F.col(f).alias(f"_b_{f}") for f in fields])
+    a = after.select(key, *[F.col(f).alias(f"_a_{f}") for f in fields]).withColumn("_in_after", F.lit(True))
+    j = b.withColumn("_in_before", F.lit(True)).join(a, key, "full_outer")
+    changed = F.filter(F.array(*[F.when(~F.col(f"_b_{f}").eqNullSafe(F.col(f"_a_{f}")), F.lit(f)) for f in fields]),
+                       lambda x: x.isNotNull())
+    kind = (F.when(F.col("_in_before").isNull(), "added").when(F.col("_in_after").isNull(), "removed")
+            .when(F.size(changed) > 0, "changed").otherwise("unchanged"))
+    return j.select(key, kind.alias("change"),
+                    F.when(F.col("_in_before").isNotNull() & F.col("_in_after").isNotNull(), changed)
+                    .otherwise(F.array().cast("array<string>")).alias("changed_fields"))

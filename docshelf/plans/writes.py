@@ -546,3 +546,48 @@ SCRIPT_PARAMS_BINDING_SQL = f"""
 SELECT seq, to_json(struct_pack(delta := plays, tag := media_type, boost := -2)) AS params, '{{"boost": 5}}' AS fixed_params
 FROM {_BATCH}
 """
+
+
+def collection_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """What the artist upsert changes: each document of music_2024/artists before or after, and how it changed."""
+    before = artist_target(spark, tables)
+    after = upsert_artists(spark, tables, "collection_diff")["collection"]
+    return W.diff_collections(before, after, W.ARTIST_FIELDS + ["description", "_version"])
+
+
+def hot_write_ids(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
+    """The ``n`` document ids with the most distinct write rows, with their share of all rows: skew ahead of a write.
+
+    Counts are combined map-side per id, so the hot ids themselves do not
+    land in one task; only the top ``n`` rows (a report) and the total row
+    count (one number) reach the end.
+    """
+    from pyspark.sql import Window
+
+    rows = W.distinct_rows(read_table(spark, tables, "doc_writes")).where(F.col("doc_id").isNotNull())
+    per_id = rows.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("rows"))
+    total = per_id.agg(F.sum("rows")).first()[0] or 0
+    order = [F.col("rows").desc(), F.col("_id")]
+    top = per_id.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    share = F.round(F.col("rows") / F.lit(total), 6) if total else F.lit(None).cast("double")
+    return ranked.select("rank", "_id", "rows", share.alias("share"))
+
+COLLECTION_DIFF_SQL = f"""
+WITH b AS {_TARGET}, a AS ({UPSERT_BATCH_INTO_COLLECTION_SQL}),
+j AS (SELECT coalesce(b._id, a._id) AS _id, b._id IS NOT NULL AS inb, a._id IS NOT NULL AS ina,
+             list_filter([{", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in ["name", "url", "tags", "plays", "rating", "links", "description", "_version"])}],
+                         lambda x: x IS NOT NULL) AS ch
+      FROM b FULL OUTER JOIN a ON b._id = a._id)
+SELECT _id, CASE WHEN NOT inb THEN 'added' WHEN NOT ina THEN 'removed' WHEN len(ch) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+       CASE WHEN inb AND ina THEN ch ELSE [] END AS changed_fields
+FROM j
+"""
+
+HOT_WRITE_IDS_SQL = """
+WITH r AS (SELECT DISTINCT seq, doc_id FROM doc_writes WHERE doc_id IS NOT NULL),
+c AS (SELECT doc_id AS _id, count(*) AS rows FROM r GROUP BY doc_id)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, _id) AS INTEGER) AS rank, _id, rows,
+       round(rows / (SELECT count(*) FROM r), 6) AS share
+FROM c ORDER BY rows DESC, _id LIMIT 20
+"""
