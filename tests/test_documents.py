@@ -165,3 +165,19 @@ def test_query_and_filters(spark):
     df = spark.createDataFrame([(1, "night owl"), (2, "day"), (3, None)], "id int, d string")
     assert [r.id for r in df.where(P.query_and_filters(P.match("d", "night"), F.col("id") < 5)).collect()] == [1]
     assert df.where(P.query_and_filters(None)).count() == 3
+
+
+def test_retry_plan_flags_wrong_resend(spark):
+    # Made-up bulk log: attempt 0 must resend id 2, but attempt 1 resends id 9.
+    first = json.dumps({"items": [{"index": {"_id": "1", "status": 201}},
+                                  {"index": {"_id": "2", "status": 429, "error": "busy"}}]})
+    wrong = json.dumps({"items": [{"index": {"_id": "9", "status": 201}}]})
+    right = json.dumps({"items": [{"index": {"_id": "2", "status": 201}}]})
+    rows = [(1, 1, 0, "t/x", 2, 10, 200, first), (2, 1, 1, "t/x", 1, 5, 200, wrong),
+            (3, 2, 0, "t/x", 2, 10, 200, first), (4, 2, 1, "t/x", 1, 5, 200, right),
+            (5, 3, 0, "t/x", 4, 10, 503, None)]
+    df = spark.createDataFrame(rows, "response_id long, request_id long, attempt int, target string, docs_sent int, "
+                                     "bytes_sent long, http_status int, body string")
+    got = {(r.request_id, r.attempt): (r.to_retry, r.state) for r in B.retry_plan(df).collect()}
+    assert got == {(1, 0): (1, "mismatch"), (1, 1): (0, "done"), (2, 0): (1, "resent"), (2, 1): (0, "done"),
+                   (3, 0): (4, "exhausted")}
