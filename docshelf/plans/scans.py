@@ -186,3 +186,28 @@ FROM doc_writes WHERE doc_type = 'artists' GROUP BY doc_id
 """
 
 SCAN_MISSING_AS_EMPTY_SQL = "SELECT _id, name FROM collection_docs WHERE _index = 'music_2022' AND _type = 'artists'"
+
+
+def group_to_nested_by_range(spark: SparkSession, tables: str, seq_span: int = 1024) -> DataFrame:
+    """The artist batch as nested documents per document id and ``seq`` range.
+
+    Like ``group_to_nested`` but a document holds the rows of one id whose
+    ``seq`` falls in one range of ``seq_span`` values (``part`` numbers the
+    range), so no document, and no task building it, grows with a hot id.
+    Every row is kept, repeats included; null ids form their own groups.
+    """
+    from docshelf.session import new_folder
+
+    batch = read_table(spark, tables, "doc_writes").where(F.col("doc_type") == "artists")
+    grouped = batch.groupBy(F.col("doc_id").alias("_id"), F.floor(F.col("seq") / seq_span).alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("seq", "name", "plays"))).alias("writes"))
+    folder = new_folder(spark, "group_to_nested_by_range")
+    grouped.write.parquet(folder)
+    return spark.read.schema(grouped.schema).parquet(folder)
+
+
+GROUP_TO_NESTED_BY_RANGE_SQL = """
+SELECT doc_id AS _id, CAST(floor(seq / 1024) AS BIGINT) AS part,
+       list_sort(list(struct_pack(seq := seq, name := name, plays := plays))) AS writes
+FROM doc_writes WHERE doc_type = 'artists' GROUP BY doc_id, floor(seq / 1024)
+"""
