@@ -41,3 +41,19 @@ def test_no_python_in_job_plans(spark, data_dir, name):
     df = JOBS[name](spark, os.path.join(data_dir, "sf0.001"))
     text = plan_text(df)
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_hot_ids_are_spread_before_reduction(spark, data_dir):
+    import re
+
+    from docshelf.operators import writes as W
+    from docshelf.plans import writes
+
+    tables = os.path.join(data_dir, "sf0.001")
+    docs, _ = W.upsert_write(writes.artist_target(spark, tables), writes.artist_batch(spark, tables), W.ARTIST_FIELDS)
+    text = docs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(doc_id#\d+, seq#\d+", text)
+    versioned, _ = W.versioned_write(writes.artist_target(spark, tables), writes.artist_batch(spark, tables),
+                                     W.ARTIST_FIELDS)
+    vtext = versioned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(doc_id#\d+, _seg#\d+", vtext)
