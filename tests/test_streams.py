@@ -127,3 +127,10 @@ def test_tuple_stream_on_timer_equals_drained(spark, stream_tables):
     drained = jobs.stream_tuples_to_collections(spark, work, root=os.path.join(work, "drained"))
     rows = lambda df: sorted(tuple(r) for r in df.collect())
     assert rows(timed) == rows(drained)
+
+
+def test_dead_letter_abort_policy_stops_the_stream(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="docshelf-abort-")
+    os.symlink(os.path.join(data_dir, "sf0.01", "tuple_log.parquet"), os.path.join(work, "tuple_log.parquet"))
+    with pytest.raises(Exception, match="beyond 5 retries"):
+        jobs.stream_failure_dead_letter(spark, work, policy="abort", root=os.path.join(work, "abort"))
