@@ -211,3 +211,26 @@ SELECT doc_id AS _id, CAST(floor(seq / 1024) AS BIGINT) AS part,
        list_sort(list(struct_pack(seq := seq, name := name, plays := plays))) AS writes
 FROM doc_writes WHERE doc_type = 'artists' GROUP BY doc_id, floor(seq / 1024)
 """
+
+
+def alias_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per alias of the catalog: member collections and the documents a read through the alias returns.
+
+    Members come from the catalog; document counts are aggregated per index
+    first, so the join to the (small) alias list moves one row per index.
+    """
+    catalog = read_table(spark, tables, "collection_catalog")
+    members = catalog.select(F.explode("aliases").alias("alias"), "index_name").distinct()
+    per_index = C.documents(spark, tables).groupBy(F.col("_index").alias("index_name")).agg(
+        F.count(F.lit(1)).alias("documents"))
+    j = members.join(per_index, "index_name", "left")
+    return j.groupBy("alias").agg(F.array_sort(F.collect_set("index_name")).alias("members"),
+                                  F.coalesce(F.sum("documents"), F.lit(0)).cast("bigint").alias("documents"))
+
+
+ALIAS_SIZES_SQL = """
+WITH m AS (SELECT DISTINCT unnest(aliases) AS alias, index_name FROM collection_catalog),
+d AS (SELECT _index AS index_name, count(*) AS documents FROM collection_docs GROUP BY _index)
+SELECT alias, list_sort(list(DISTINCT m.index_name)) AS members, CAST(coalesce(sum(d.documents), 0) AS BIGINT) AS documents
+FROM m LEFT JOIN d USING (index_name) GROUP BY alias
+"""
