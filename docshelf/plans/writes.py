@@ -161,6 +161,9 @@ def write_children_with_parent(spark: SparkSession, tables: str) -> DataFrame:
     return out["collection"].select("_id", "_parent", "_routing", "_version", "name")
 
 
+MAX_BATCHES = 100_000
+
+
 def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool = False) -> DataFrame:
     """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
 
@@ -176,7 +179,9 @@ def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool =
     batch = artist_batch(spark, tables)
     root = stable_folder(spark, "apply_batches_in_order", table_path(tables, "doc_writes"),
                          table_path(tables, "collection_docs"))
-    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
+    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").limit(MAX_BATCHES + 1).collect()]
+    if len(numbers) > MAX_BATCHES:
+        raise ValueError(f"more than {MAX_BATCHES} batches; apply them in several runs")
     target = artist_target(spark, tables)
     schema = target.schema
     reduced_root = f"{root}/reduced"
