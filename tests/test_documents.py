@@ -181,3 +181,38 @@ def test_retry_plan_flags_wrong_resend(spark):
     got = {(r.request_id, r.attempt): (r.to_retry, r.state) for r in B.retry_plan(df).collect()}
     assert got == {(1, 0): (1, "mismatch"), (1, 1): (0, "done"), (2, 0): (1, "resent"), (2, 1): (0, "done"),
                    (3, 0): (4, "exhausted")}
+
+
+def test_user_converters_replace_builtin_conversions(spark):
+    from pyspark.sql import functions as F
+
+    # Made up for the test: values the built-in conversion rejects or reads differently.
+    bodies = ['{"available": "yes", "price": "$1,200.50", "number": "7"}', '{"available": "no", "price": 3}']
+    df = lines(spark, bodies).withColumn("v", J.parse("body"))
+    mapping = [("available", "boolean"), ("number", "long"), ("price", "double")]
+    builtin = df.transform(lambda d: O.conform(d, F.col("v"), mapping)).orderBy("line_no").collect()
+    assert [(r.available, r.price, r._failed) for r in builtin] == [(False, None, "price"), (False, 3.0, None)]
+
+    def price(x):
+        value = F.regexp_replace(J.as_string(x), r"[^0-9.\-]", "").try_cast("double")
+        return value, F.lit(False)
+
+    def available(x):
+        return F.lower(x.s).isin("yes", "true"), F.lit(False)
+
+    custom = df.transform(lambda d: O.conform(d, F.col("v"), mapping, {"price": price, "available": available}))
+    rows = custom.orderBy("line_no").collect()
+    assert [(r.available, r.price, r.number, r._failed) for r in rows] == [(True, 1200.5, 7, None), (False, 3.0, None, None)]
+
+
+def test_user_routing_code(spark):
+    from pyspark.sql import functions as F
+
+    from docshelf.operators import routing as R
+
+    df = spark.createDataFrame([(" Music ", "a"), ("", "b"), (None, "c")], "media_type string, doc_id string")
+    media = F.lower(F.trim("media_type"))
+    target = R.route("media-{m}", {"m": F.when(F.coalesce(media, F.lit("")) == "", "unsorted").otherwise(media)})
+    assert [r[0] for r in df.select(target).collect()] == ["media-music", "media-unsorted", "media-unsorted"]
+    assert [r[0] for r in df.select(R.routing_rejects("media/{media_type}")).collect()] == [None, "empty_target",
+                                                                                         "missing_field"]
