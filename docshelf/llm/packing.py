@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,10 @@ _LETTER, _DIGIT, _SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\
 #: The vocabulary's own split into words, for lower-case Latin-1 text.
 WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{_LETTER}{_DIGIT}]+")
 
+#: The vocabulary spells bytes as characters: printable ones as themselves, the others from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def cut(tokens: int, capacity: int = CAPACITY) -> list[int]:
     """Lengths of a document's pieces: full sequences, then pieces that nearly fill a place of their class."""
@@ -50,11 +55,10 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        self.word = Tokenizer(self.whole.model)
-        self.word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.whole.model
         self.specials = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.known: dict = {}
 
@@ -65,12 +69,12 @@ class Encoder:
         except UnicodeEncodeError:
             plain = False
         words = WORDS.findall(text.lower()) if plain else text.encode("utf-8", "replace").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            tokenizer = self.word if plain else self.whole
-            found = tokenizer.encode_batch([w if plain else w.decode() for w in new], add_special_tokens=False)
-            for w, x in zip(new, found):
-                self.known[w] = np.array(x.ids, dtype="<u4").tobytes()
+        for w in {w for w in words if w not in self.known}:
+            if plain:
+                ids = [t.id for t in self.model.tokenize(w.encode().decode("latin-1").translate(SPELLING))]
+            else:
+                ids = self.whole.encode(w.decode(), add_special_tokens=False).ids
+            self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
         encoded = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > 1_000_000:  # they are looked up anew when they occur again
             self.known.clear()
