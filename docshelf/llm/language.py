@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 16
 SCRIPT_SHARE = 0.01
 #: Characters that a task scores at once.
 BLOCK_CHARS = 1 << 20
+#: Bytes of text whose words a task holds at once.
+PORTION_BYTES = 4 << 20
 
 #: First and last code point of the main blocks of each script; other letters share script 1.
 SCRIPTS = [
@@ -78,6 +81,14 @@ def blocks(texts: list[str | None]) -> Iterator[list[tuple[int, int, str]]]:
         yield block
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``PORTION_BYTES`` of text; a longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+        yield batch.slice(start, end - start)
+
+
 def trigrams(text: str, lower: np.ndarray, scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the letters of a text, each letter's script, and the bucket of the trigram around it."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -195,7 +206,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         model, span = Model(*shared.value), pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         kinds = len(names)
-        for batch in batches:
+        for batch in (portion for batch in batches for portion in portions(batch)):
             n = batch.num_rows
             words = label_words(batch["text"].to_pylist() if kinds > 1 else [], model, penalty)
             text, lang = words["text"], words["language"]

@@ -74,10 +74,14 @@ def assign_shards(docs: DataFrame, links: Column, shards: int = SHARDS, rounds:
         votes = keyed.join(places, "row").groupBy("key").agg(*[
             (F.count_if(F.col("shard") == s) + F.pmod(F.xxhash64("key", F.lit(s)), F.lit(1000)) / 10000).alias(f"v{s}")
             for s in range(shards)])  # members of a group break ties alike
-        sums = keyed.join(votes, "key").groupBy("row").agg(F.min(F.xxhash64("key")).alias("group"), F.array(
-            *[F.sum(f"v{s}") for s in range(shards)]).alias("votes"))
-        options = [F.when(F.lit(s not in full) | (F.col("shard") == s), F.struct(F.get("votes", F.lit(s)), F.lit(s).alias("to")))
-                   for s in range(shards)]
+        sums = keyed.join(votes, "key").groupBy("row").agg(
+            F.min(F.xxhash64("key")).alias("group"), F.count("*").alias("keys"),
+            F.array(*[F.sum(f"v{s}") for s in range(shards)]).alias("votes"))
+        options = []
+        for s in range(shards):
+            here = F.col("shard") == s  # a document votes for its own place once, however many links it has
+            value = F.get("votes", F.lit(s)) - F.when(here, F.col("keys") - 1).otherwise(0)
+            options.append(F.when(F.lit(s not in full) | here, F.struct(value, F.lit(s).alias("to"))))
         asked = stored(places.join(sums, "row", "left").select(
             "row", "shard", "linked", F.coalesce("group", "row").alias("group"),
             F.when(F.col("linked"), F.greatest(*options).getField("to")).otherwise(ANYWHERE).alias("want")), "sharding")
