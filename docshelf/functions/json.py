@@ -29,9 +29,23 @@ def generated_id(*parts: Column) -> Column:
     return F.concat(F.lit("auto-"), F.substring(F.sha2(key, 256), 1, 32))
 
 
+#: A fraction whose digits after the point are all zero, with everything before it.  Strings are passed over whole.
+_WHOLE_FRACTION = (r'\G((?:[^"0-9]++|"(?:[^"\\]++|\\.)*+"|[0-9]++(?!\.)|[0-9]++\.[0-9]++(?<!\.0{1,99})|[0-9]++\.0++(?=[eE]))*+'
+                   r'[0-9]++\.0)0*+(?![0-9eE])')
+_END = "\u0001end"
+
+
 def parse(text) -> Column:
-    """VARIANT of a JSON text; null when the text is not JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a text that holds exactly one JSON value; null for any other text.
+
+    The parser stops after the first complete value, so the text is read as the first item of a list whose last item
+    must be a marker.  ``5.0`` stays a fraction: a decimal would lose its zeros and read as the integer 5.
+    """
+    text = _col(text)
+    text = F.when(text.contains(".0"), F.regexp_replace(text, _WHOLE_FRACTION, "$1E0")).otherwise(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"\\u0001end"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def key_path(*keys: str) -> str:

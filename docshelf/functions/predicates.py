@@ -33,8 +33,8 @@ def match(c, value: str, analyzer: str = "standard", multi: bool = False) -> Col
     """Analyzed equality: the field shares a token with the value."""
     words = T.analyze(value, analyzer)
     if multi:
-        return _any(_col(c), lambda x: T.has_token(x, words))
-    return T.has_token(c, words)
+        return _any(_col(c), lambda x: T.has_token(x, words, analyzer))
+    return T.has_token(c, words, analyzer)
 
 
 def term(c, value, multi: bool = False) -> Column:
@@ -97,8 +97,8 @@ def match_any(c, values, analyzer: str = "standard", multi: bool = False) -> Col
     """Analyzed membership: any token of any listed string."""
     words = sorted({w for v in values if v is not None for w in T.analyze(v, analyzer)})
     if multi:
-        return _any(_col(c), lambda x: T.has_token(x, words))
-    return T.has_token(c, words)
+        return _any(_col(c), lambda x: T.has_token(x, words, analyzer))
+    return T.has_token(c, words, analyzer)
 
 
 def exists(c, multi: bool = False) -> Column:
@@ -157,8 +157,9 @@ def search(terms_text: str, fields: list[str], operator: str = "and", analyzer:
     word_tests = []
     for word in terms_text.split():
         if word.endswith("*"):
-            stem = word[:-1] if analyzer == "keyword" else word[:-1].lower()
-            tests = [T.has_token_prefix(f, stem) for f in fields]
+            tests = [T.has_token_prefix(f, word[:-1].lower()) if analyzer == "standard" else
+                     F.col(f).isNotNull() & F.exists(T.tokens(f, analyzer), lambda t: t.startswith(word[:-1]))
+                     for f in fields]
         else:
             tests = [match(f, word, analyzer) for f in fields]
         word_tests.append(any_of(*tests))

@@ -65,7 +65,7 @@ def coerce_long(x, fractions: bool = False) -> tuple[Column, Column]:
     """
     x = _value(x)
     if fractions:
-        from_num = F.try_variant_get(x.x, "$", "decimal(38,6)").try_cast("bigint")
+        from_num = F.try_variant_get(x.x, "$", "decimal(38,18)").try_cast("bigint")
     else:
         from_num = F.when(J.is_integer(x.x, x.t), F.try_variant_get(x.x, "$", "bigint"))
     value = (F.when(_blank(x), None)
@@ -230,13 +230,14 @@ def value_type(x) -> Column:
             .when(k == "string", F.when(D.is_iso(s), "date").otherwise("string")))
 
 
-def json_nodes(df: DataFrame, v: Column, keep: list[str], max_depth: int = 64) -> DataFrame:
+def json_nodes(df: DataFrame, v: Column, keep: list[str]) -> DataFrame:
     """Every value inside each JSON document, one row per value: ``keep`` columns, ``path``, ``pos``, ``x``.
 
     Object members extend the dotted path; array elements keep their array's
     path.  ``pos`` is the list of member/element positions from the root, for
     document order.  The walk is one recursive query over ``variant_explode``,
-    so Spark expands all levels itself.
+    so Spark expands all levels itself; it fails beyond the session's
+    ``spark.sql.cteRecursionLevelLimit`` and never cuts a document.
     """
     import uuid
 
@@ -246,20 +247,19 @@ def json_nodes(df: DataFrame, v: Column, keep: list[str], max_depth: int = 64) -
     n_cols = ", ".join(f"n.`{c}`" for c in keep)
     spark = df.sparkSession
     nodes = spark.sql(f"""
-        WITH RECURSIVE nodes({cols}, path, pos, x, depth) AS (
-          SELECT {cols}, CAST('' AS STRING), CAST(array() AS ARRAY<INT>), _v, 0 FROM {view}
+        WITH RECURSIVE nodes({cols}, path, pos, x) AS (
+          SELECT {cols}, CAST('' AS STRING), CAST(array() AS ARRAY<INT>), _v FROM {view}
           UNION ALL
           SELECT {n_cols},
                  CASE WHEN e.key IS NULL THEN n.path WHEN n.path = '' THEN e.key ELSE n.path || '.' || e.key END,
-                 array_append(n.pos, e.pos), e.value, n.depth + 1
-          FROM nodes n, LATERAL variant_explode(n.x) AS e
-          WHERE n.depth < {int(max_depth)})
-        SELECT {cols}, path, pos, x FROM nodes WHERE path <> ''""")
+                 array_append(n.pos, e.pos), e.value
+          FROM nodes n, LATERAL variant_explode(n.x) AS e)
+        SELECT {cols}, path, pos, x FROM nodes WHERE path <> '' LIMIT ALL""")
     spark.catalog.dropTempView(view)
     return nodes
 
 
-def infer_mapping(df: DataFrame, v: Column, order: list[str], max_depth: int = 64) -> DataFrame:
+def infer_mapping(df: DataFrame, v: Column, order: list[str]) -> DataFrame:
     """Each path's type over all documents, widening long+double and date+string; other mixes conflict.
 
     Values are those of :func:`json_nodes` (objects described and descended,
@@ -267,7 +267,7 @@ def infer_mapping(df: DataFrame, v: Column, order: list[str], max_depth: int = 6
     counting nothing).  A conflicting path takes the type of its first value
     in ``order`` (then document order).
     """
-    nodes = json_nodes(df, v, order, max_depth)
+    nodes = json_nodes(df, v, order)
     values = nodes.withColumn("type", value_type(F.col("x"))).where(F.col("type").isNotNull())
     first_key = F.struct(*[F.col(c) for c in order], F.col("pos"))
     per_path = values.groupBy("path").agg(F.collect_set("type").alias("types"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from docshelf.functions import dates as D
 
 _PART = re.compile(r"\{([^{}:]+)(?::([^{}]+))?\}")
-BROADCAST_ROWS = 1_000_000
 
 
 def template_fields(template: str) -> list[str]:
@@ -55,19 +54,13 @@ def routing_rejects(template: str) -> Column:
     return reason
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def existing_only(routed: DataFrame, target: str, known: DataFrame, known_col: str = "index_name") -> tuple[DataFrame, DataFrame]:
     """Split routed rows into those whose target exists and those refused as ``missing_target``.
 
-    ``known`` is the list of existing collections; it is broadcast when its
-    size is checked to be small, else joined normally.
+    ``known`` is the list of existing collections; adaptive execution
+    broadcasts it if its measured size allows.
     """
-    names = broadcast_if_small(known.select(F.col(known_col).alias("_known")).distinct())
+    names = known.select(F.col(known_col).alias("_known")).distinct()
     flagged = routed.join(names, F.col(target) == F.col("_known"), "left").withColumn(
         "_exists", F.col("_known").isNotNull()).drop("_known")
     return flagged.where("_exists").drop("_exists"), flagged.where(~F.col("_exists")).drop("_exists")

@@ -202,7 +202,8 @@ def update_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col:
     reduced = reduce_by_id(batch, id_col, order, fields, ignore_nulls)
     merged = _merge(target, reduced, fields, "left", False, None)
     ids = target.select(F.col("_id").alias(id_col))
-    missing = distinct_rows(batch.where(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti"), order)
+    absent = batch.where(F.col(id_col).isNotNull()).select(id_col).distinct().join(ids, id_col, "left_anti")
+    missing = distinct_rows(batch.join(absent, id_col, "left_semi"), order)
     no_id = distinct_rows(batch.where(F.col(id_col).isNull()), order)
     rejected = _rejects(no_id, F.lit("no_id"), id_col, order).unionByName(
         _rejects(missing, F.lit("document_missing"), id_col, order))
@@ -260,7 +261,8 @@ def running_max_before(rows: DataFrame, key: str, order: str, value: str, segmen
 
 def versioned_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col: str = "doc_id",
                     order: str = "seq", version_col: str = "version",
-                    version_type: str = "external") -> tuple[DataFrame, DataFrame]:
+                    version_type: str = "external",
+                    meta: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Index conditioned on versions.
 
     ``external``/``external_gt``: a row applies when its version exceeds the
@@ -284,10 +286,15 @@ def versioned_write(target: DataFrame, batch: DataFrame, fields: list[str], id_c
     else:
         raise ValueError(f"unsupported version type {version_type!r}")
     decided = ranked.withColumn("_applied", applied).select(id_col, order, "_applied")
-    winners = (ok.join(decided.where("_applied"), [id_col, order], "left_semi")
-               .groupBy(F.col(id_col).alias("_id"))
-               .agg(F.max_by(F.struct(*fields, F.col(version_col).alias("_v")), order).alias("_new")))
-    merged = _merge(target, winners.withColumn("_rows", F.lit(0)), fields, "full_outer", True, None,
+    # The last row that applies is the first with the id's highest version, the last with it, or the last of all.
+    last = {"external_gte": [F.col(version_col), F.col(order)], "force": [F.col(order)]}.get(
+        version_type, [F.col(version_col), -F.col(order)])
+    winners = ok.groupBy(id_col).agg(F.max_by(F.struct(*fields, F.col(version_col).alias("_v")), F.struct(*last)).alias("_new"))
+    if version_type != "force":
+        above = F.col("_new._v") - F.coalesce("_stored", F.lit(0))
+        winners = winners.join(stored, id_col, "left").where(above >= 0 if version_type == "external_gte" else above > 0)
+    winners = winners.select(F.col(id_col).alias("_id"), "_new", F.lit(0).alias("_rows"))
+    merged = _merge(target, winners, fields, "full_outer", True, meta,
                     version=lambda old: F.coalesce(F.col("b._new._v"), old))
     conflicts = ok.join(decided.where(~F.col("_applied")), [id_col, order], "left_semi")
     rejected = (_rejects(rows.where(F.col(id_col).isNull()), F.lit("no_id"), id_col, order, [version_col])

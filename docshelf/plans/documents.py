@@ -13,7 +13,6 @@ from docshelf.sources.collections import documents, read_collection
 from docshelf.sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no"]
-MAPPING_LIMIT = 100_000
 
 
 def raw_objects(spark: SparkSession, tables: str, distinct: bool = False) -> DataFrame:
@@ -45,9 +44,7 @@ def declared_mapping(spark: SparkSession, tables: str, index: str, type_: str) -
     """Declared ``(field_path, field_type)`` pairs of one collection, in path order (driver-side schema)."""
     rows = (read_table(spark, tables, "field_mappings")
             .where((F.col("index_name") == index) & (F.col("type_name") == type_))
-            .select("field_path", "field_type").distinct().limit(MAPPING_LIMIT + 1).collect())
-    if len(rows) > MAPPING_LIMIT:
-        raise ValueError("mapping too large to read as a schema")
+            .select("field_path", "field_type").distinct().collect())
     return sorted((r[0], r[1]) for r in rows)
 
 

@@ -11,6 +11,7 @@ from docshelf.operators import routing as R
 from docshelf.operators import scripts as S
 from docshelf.operators.writes import distinct_rows
 from docshelf.session import new_folder
+from docshelf.sources import store
 from docshelf.sources.tables import read_table
 
 
@@ -32,7 +33,7 @@ def save_batch_routed_by_type(spark: SparkSession, tables: str) -> DataFrame:
     rejected = rows.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     docs = _index_rows(ok, ["_index", "_type"], ["name", "url", "plays"])
     folder = new_folder(spark, "save_batch_routed_by_type")
-    docs.write.partitionBy("_index", "_type").parquet(f"{folder}/collections")
+    store.by_partition(docs, ["_index", "_type"]).write.partitionBy("_index", "_type").parquet(f"{folder}/collections")
     rejected.write.parquet(f"{folder}/rejected")
     back = spark.read.schema(docs.schema).parquet(f"{folder}/collections")
     return back.select("_type", "_id", "name", "url", "plays")
@@ -46,7 +47,7 @@ def route_by_type_and_month(spark: SparkSession, tables: str) -> DataFrame:
     ok = rows.where(F.col("_reason").isNull()).withColumns({"_index": index, "_type": type_})
     rejected = rows.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     folder = new_folder(spark, "route_by_type_and_month")
-    ok.drop("_reason").write.partitionBy("_index", "_type").parquet(f"{folder}/routed")
+    store.by_partition(ok.drop("_reason"), ["_index", "_type"]).write.partitionBy("_index", "_type").parquet(f"{folder}/routed")
     rejected.write.parquet(f"{folder}/rejected")
     routed = spark.read.schema(ok.drop("_reason").schema).parquet(f"{folder}/routed")
     return routed.groupBy("_index", "_type").agg(
@@ -77,7 +78,7 @@ def custom_extractor_router(spark: SparkSession, tables: str) -> DataFrame:
                                                       "name", "plays", "params")
     docs = keyed.unionByName(loose)
     folder = new_folder(spark, "custom_extractor_router")
-    docs.write.partitionBy("_index", "_type").parquet(folder)
+    store.by_partition(docs, ["_index", "_type"]).write.partitionBy("_index", "_type").parquet(folder)
     return spark.read.schema(docs.schema).parquet(folder).select("_index", "_type", "_id", "name", "plays", "params")
 
 
@@ -93,7 +94,7 @@ def ingest_lines(spark: SparkSession, tables: str, job: str) -> dict[str, DataFr
     docs, quarantine = I.ingest_classified(classified)
     folder = new_folder(spark, job)
     try:
-        docs.write.partitionBy("_index").parquet(f"{folder}/collections")
+        store.by_partition(docs, ["_index"]).write.partitionBy("_index").parquet(f"{folder}/collections")
         quarantine.write.parquet(f"{folder}/quarantine")
     finally:
         classified.unpersist()
@@ -131,11 +132,11 @@ def write_existing_targets_only(spark: SparkSession, tables: str) -> DataFrame:
     try:
         docs = (accepted.where(F.col("reason").isNull()).groupBy("_index", "_id")
                 .agg(F.max_by("body", F.struct(*I.ARRIVAL_ORDER)).alias("body")))
-        docs.write.partitionBy("_index").parquet(f"{folder}/collections")
+        store.by_partition(docs, ["_index"]).write.partitionBy("_index").parquet(f"{folder}/collections")
         refused.select("file_name", "line_no", "_index", F.lit("missing_target").alias("reason")).write.parquet(
             f"{folder}/refused")
-        known = R.broadcast_if_small(catalog.select(F.col("index_name").alias("_index")).distinct()
-                                     .withColumn("exists", F.lit(True)))
+        known = (catalog.select(F.col("index_name").alias("_index")).distinct()
+                 .withColumn("exists", F.lit(True)))
         counts = routed.groupBy("_index").agg(F.count(F.lit(1)).alias("lines"))
         (counts.join(known, "_index", "left")
          .select("_index", "lines", F.coalesce("exists", F.lit(False)).alias("exists"))

@@ -94,7 +94,8 @@ def upsert_then_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def versioned_batch_write(spark: SparkSession, tables: str) -> DataFrame:
     """Index the artist batch with external versions; lower or equal versions are conflicts."""
-    docs, rejected = W.versioned_write(artist_target(spark, tables), artist_batch(spark, tables), W.ARTIST_FIELDS)
+    docs, rejected = W.versioned_write(artist_target(spark, tables), artist_batch(spark, tables), W.ARTIST_FIELDS,
+                                       meta=artist_meta())
     out = save_outputs(spark, new_folder(spark, "versioned_batch_write"), collection=docs, rejected=rejected)
     return out["collection"].select(*ARTIST_COLUMNS)
 
@@ -138,7 +139,7 @@ def save_with_row_metadata(spark: SparkSession, tables: str) -> DataFrame:
                                                      "name", "url", "version")
     docs = keyed.unionByName(loose)
     folder = new_folder(spark, "save_with_row_metadata")
-    docs.write.partitionBy("_index").parquet(folder)
+    store.by_partition(docs, ["_index"]).write.partitionBy("_index").parquet(folder)
     return spark.read.schema(docs.schema).parquet(folder).select("_index", "_id", "name", "url", "version")
 
 
@@ -156,14 +157,11 @@ def write_children_with_parent(spark: SparkSession, tables: str) -> DataFrame:
                                                                   "_type": F.lit("albums")})
     rejected = rows.where(F.col("parent_id").isNull() | F.col("doc_id").isNull()).select(
         "seq", "doc_id", F.when(F.col("parent_id").isNull(), "no_parent").otherwise("no_id").alias("reason"))
-    placed = docs.repartition("_routing").sortWithinPartitions("_routing", "_id")
+    placed = docs.repartition(F.coalesce("_routing", "_parent", "_id")).sortWithinPartitions("_routing", "_id")
     out = save_outputs(spark, new_folder(spark, "write_children_with_parent"), collection=placed, rejected=rejected)
     return out["collection"].select("_id", "_parent", "_routing", "_version", "name")
 
 
-MAX_BATCHES = 100_000
-
-
 def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool = False) -> DataFrame:
     """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
 
@@ -179,9 +177,7 @@ def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool =
     batch = artist_batch(spark, tables)
     root = stable_folder(spark, "apply_batches_in_order", table_path(tables, "doc_writes"),
                          table_path(tables, "collection_docs"))
-    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").limit(MAX_BATCHES + 1).collect()]
-    if len(numbers) > MAX_BATCHES:
-        raise ValueError(f"more than {MAX_BATCHES} batches; apply them in several runs")
+    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
     target = artist_target(spark, tables)
     schema = target.schema
     reduced_root = f"{root}/reduced"
@@ -202,11 +198,10 @@ def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool =
         state = spark.read.schema(schema).parquet(folder)
     if not numbers:
         return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")
-    sizes = None
-    for b in numbers:
-        one = spark.read.schema(schema).parquet(states[b]).agg(F.count(F.lit(1)).alias("documents")) \
-            .select(F.lit(b).cast("int").alias("batch_no"), "documents")
-        sizes = one if sizes is None else sizes.unionByName(one)
+    sizes = (spark.read.schema(schema).parquet(*states.values())
+             .groupBy(F.regexp_extract("_metadata.file_path", r"batch=0*([0-9]+)", 1).cast("int").alias("batch_no"))
+             .agg(F.count(F.lit(1)).alias("documents")))
+    sizes = spark.createDataFrame([(b,) for b in numbers], "batch_no int").join(sizes, "batch_no", "left")
     rows = W.distinct_rows(batch)
     ids = rows.where(F.col("doc_id").isNotNull()).select("batch_no", "doc_id").distinct()
     firsts = ids.groupBy("doc_id").agg(F.min("batch_no").alias("_first"))
@@ -216,7 +211,7 @@ def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool =
     changes = flagged.groupBy("batch_no").agg(F.count_if(new_id).alias("inserted"), F.count_if(~new_id).alias("updated"))
     rejected = rows.groupBy("batch_no").agg(F.count_if(F.col("doc_id").isNull()).alias("rejected"))
     return (sizes.join(changes, "batch_no", "left").join(rejected, "batch_no", "left")
-            .select("batch_no", "documents", F.coalesce("inserted", F.lit(0)).alias("inserted"),
+            .select("batch_no", F.coalesce("documents", F.lit(0)).alias("documents"), F.coalesce("inserted", F.lit(0)).alias("inserted"),
                     F.coalesce("updated", F.lit(0)).alias("updated"), F.coalesce("rejected", F.lit(0)).alias("rejected")))
 
 
@@ -312,7 +307,7 @@ def clear_collection(spark: SparkSession, tables: str, index: str = "media", typ
     docs = documents(spark, tables)
     kept = docs.where(~((F.col("_index") == index) & (F.col("_type") == type_)))
     folder = new_folder(spark, "clear_collection")
-    kept.write.partitionBy("_index", "_type").parquet(folder)
+    store.by_partition(kept, ["_index", "_type"]).write.partitionBy("_index", "_type").parquet(folder)
     after = spark.read.schema(docs.schema).parquet(folder)
     return after.groupBy("_index", "_type").agg(F.count(F.lit(1)).alias("documents"))
 

@@ -8,6 +8,7 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -68,18 +69,32 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def stable_folder(spark: SparkSession, job: str, *parts: str) -> str:
-    """A folder that is the same on every run of ``job`` over the same inputs.
+def stable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder that is the same on every run of ``job`` over the same input files.
 
     Used for stream checkpoints and resumable batch loops, where a rerun must
-    find what an earlier, interrupted run left behind.
+    find what an earlier, interrupted run left behind.  An input that is a path
+    counts with its files' names, sizes and times, so changed data starts anew.
     """
-    import hashlib
-
-    digest = hashlib.sha256("\x00".join(parts).encode()).hexdigest()[:16]
+    states = [part for path in inputs for part in (path, *_files(spark, path))]
+    digest = hashlib.sha256("\x00".join(states).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{job}/{digest}"
 
 
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of every file at or below ``path`` (none if nothing is there)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    if fs.getFileStatus(p).isFile():
+        found = [fs.getFileStatus(p)]
+    else:
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            found.append(files.next())
+    return sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -99,14 +114,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, used as a commit marker."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -2,15 +2,16 @@
 
 Stored documents live in one table keyed by ``(_index, _type, _id)``.  A
 read names a collection, a list, a pattern or an alias; the matching index
-names are resolved against the catalog (a small, fixed table of collection
-names) and become a literal ``IN`` filter, which Catalyst pushes to the scan
-and uses for partition pruning when the store is partitioned by ``_index``.
+names come from the catalog in a semi join, and a single collection is a
+literal filter that Catalyst pushes to the scan.
 """
 
 from __future__ import annotations
 
 import re
 import warnings
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from docshelf.sources.tables import read_table
 
 META_COLUMNS = ["_id", "_index", "_type", "_version", "_routing", "_parent", "_timestamp", "_ttl"]
-CATALOG_LIMIT = 100_000
 
 
 class MissingCollectionError(LookupError):
@@ -43,42 +43,43 @@ def glob_regex(pattern: str) -> str:
     return "^" + ".*".join(re.escape(p) for p in pattern.split("*")) + "$"
 
 
-def _catalog_names(catalog: DataFrame, cond: Column) -> list[str]:
-    rows = catalog.where(cond).select("index_name").distinct().limit(CATALOG_LIMIT + 1).collect()
-    if len(rows) > CATALOG_LIMIT:
-        raise ValueError("resource list resolves to too many collections")
-    return sorted(r[0] for r in rows)
+def resolve_indices(catalog: DataFrame, resource: str, missing_as_empty: bool = False) -> DataFrame:
+    """``index_name`` of the members of a comma-separated list of names, ``*`` patterns and aliases.
 
-
-def resolve_indices(spark: SparkSession, tables: str, resource: str) -> list[str]:
-    """Index names for a comma-separated list of names, ``*`` patterns and aliases.
-
-    Each member is returned once, however many entries name it.
+    Each member is returned once, however many entries name it.  An entry
+    without a pattern must name a member, unless ``missing_as_empty``.
     """
-    catalog = read_table(spark, tables, "collection_catalog")
-    names: set[str] = set()
+    name = F.col("index_name")
+    tests = {}
     for part in [p.strip() for p in resource.split(",") if p.strip()]:
         if part == "_all":
-            names.update(_catalog_names(catalog, F.lit(True)))
+            tests[part] = F.lit(True)
         elif "*" in part:
-            names.update(_catalog_names(catalog, F.col("index_name").rlike(glob_regex(part))))
+            tests[part] = name.rlike(glob_regex(part))
         else:
-            hits = _catalog_names(catalog, (F.col("index_name") == part) | F.array_contains("aliases", part))
-            names.update(hits if hits else [part])
-    return sorted(names)
+            tests[part] = (name == part) | F.coalesce(F.array_contains("aliases", part), F.lit(False))
+    named = [p for p in tests if p != "_all" and "*" not in p]
+    if named and not missing_as_empty:
+        found = catalog.agg(*[F.bool_or(tests[p]) for p in named]).first()
+        missing = [p for p, hit in zip(named, found) if not hit]
+        if missing:
+            raise MissingCollectionError(f"no collection or alias is named {', '.join(missing)}")
+    return catalog.where(reduce(or_, tests.values(), F.lit(False))).select("index_name").distinct()
 
 
-def read_resource(spark: SparkSession, tables: str, resource: str) -> DataFrame:
+def read_resource(spark: SparkSession, tables: str, resource: str, missing_as_empty: bool = False) -> DataFrame:
     """Read ``indices/type`` where ``indices`` may list names, patterns and aliases.
 
-    Documents equal in body but stored in different indices are all kept.
+    Documents equal in body but stored in different indices are all kept.  The
+    members come from the catalog in a join, which Spark turns into partition
+    pruning where the store is partitioned by index.
     """
-    indices_part, _, type_ = resource.partition("/")
-    indices = resolve_indices(spark, tables, indices_part)
-    cond = F.col("_index").isin(indices)
+    indices, _, type_ = resource.partition("/")
+    members = resolve_indices(read_table(spark, tables, "collection_catalog"), indices, missing_as_empty)
+    docs = documents(spark, tables)
     if type_:
-        cond = cond & (F.col("_type") == type_)
-    return documents(spark, tables).where(cond)
+        docs = docs.where(F.col("_type") == type_)
+    return docs.join(members, docs["_index"] == members["index_name"], "left_semi")
 
 
 def collection_exists(spark: SparkSession, tables: str, index: str) -> bool:

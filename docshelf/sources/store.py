@@ -10,6 +10,7 @@ the files it reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docshelf.session import list_children, path_exists
 
@@ -40,6 +41,14 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return reader.parquet(folder)
 
 
+def by_partition(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal the rows out by the columns that a write is partitioned by, so that files follow the data's size.
+
+    Without it every task writes a file to every partition.  Spark splits large partitions and merges small ones.
+    """
+    return docs.hint("rebalance", *[F.col(c) for c in columns]) if columns else docs
+
+
 def write(spark: SparkSession, path: str, docs: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Save ``docs`` as the next version and return it as read back from storage.
 
@@ -48,7 +57,7 @@ def write(spark: SparkSession, path: str, docs: DataFrame, partition_by: list[st
     """
     versions = _versions(spark, path, committed_only=False)
     folder = f"{path}/v={(versions[-1] + 1 if versions else 1):06d}"
-    writer = docs.write.mode("errorifexists")
+    writer = by_partition(docs, partition_by or []).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from docshelf.session import list_children, path_exists
+from docshelf.sources.store import by_partition
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -29,7 +30,7 @@ def write_once(spark: SparkSession, root: str, batch_id: int, df: DataFrame, par
     folder = batch_folder(root, batch_id)
     if path_exists(spark, folder):
         folder = f"{folder}.retry-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = by_partition(df, partition_by or []).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
