@@ -76,7 +76,7 @@ class Encoder:
                 ids = self.whole.encode(w.decode(), add_special_tokens=False).ids
             self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
         encoded = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > 1_000_000:  # they are looked up anew when they occur again
+        if len(self.known) > 500_000:  # they are looked up anew when they occur again
             self.known.clear()
         return encoded
 
@@ -136,33 +136,29 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     A null or empty text is one piece with the end id alone.  Null and repeated ids are packed like any other row.  An
     empty table gives no piece.
     """
-    pieces = stored(pieces_of(id_and_text(docs, id_col, text_col), tokenizer, capacity, with_ids), "packing")
-    pieces = pieces.withColumn("per_sequence", F.expr(f"{capacity} div length"))
-    by_doc = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts_of(docs.sparkSession)))
-    order = [F.col(c) for c in ("doc_id", "start", "length", "ids_crc32")]
-    placed = numbered(pieces, ["per_sequence"], by_doc, order, "place").withColumn(
-        "bin", F.expr("place div per_sequence"))
+    pieces = stored(pieces_of(id_and_text(docs, id_col, text_col), tokenizer, capacity, with_ids)
+                    .withColumn("piece", F.monotonically_increasing_id()), "packing")
+    by_piece = F.pmod(F.xxhash64("piece"), F.lit(parts_of(docs.sparkSession)))
+    placed = numbered(pieces.select("piece", "length", F.expr(f"{capacity} div length").alias("per_sequence")),
+                      ["per_sequence"], by_piece, [F.col("piece")], "place")
+    placed = placed.withColumn("bin", F.expr("place div per_sequence"))
     in_bin = Window.partitionBy("per_sequence", "bin")
-    placed = placed.withColumns({
+    placed = stored(placed.withColumns({
         "filled": F.count("*").over(in_bin) == F.col("per_sequence"),
         "offset": F.coalesce(F.sum("length").over(
-            in_bin.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
-    placed = stored(placed.select("per_sequence", "place", "bin", "filled", "offset", *pieces.drop("per_sequence").columns),
-                    "packing")
+            in_bin.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))}), "packing")
 
     def together(rest: pd.DataFrame) -> pd.DataFrame:
-        rest = rest.sort_values(["per_sequence", "place"])
+        rest = rest.sort_values("piece")
         sequence, offset = first_fit(rest["length"].to_numpy(), capacity)
-        return rest[["per_sequence", "place"]].assign(sequence=sequence, at=offset)
-
-    rest = placed.filter("NOT filled").select("per_sequence", "place", "length").groupBy().applyInPandas(
-        together, "per_sequence long, place long, sequence long, at long")
-    number = F.col("bin") * (capacity + 1) + F.col("per_sequence")
-    columns = pieces.drop("per_sequence").columns
-    full = placed.filter("filled").withColumn("sequence_id", number)
-    mixed = (placed.filter("NOT filled").drop("offset").join(rest, ["per_sequence", "place"])
-             .withColumns({"sequence_id": F.col("sequence") * (capacity + 1), "offset": F.col("at")}))
-    return full.select(*columns, "sequence_id", "offset").unionByName(mixed.select(*columns, "sequence_id", "offset"))
+        return pd.DataFrame({"piece": rest["piece"], "sequence_id": sequence * (capacity + 1), "offset": offset})
+
+    # Sequences of a class end in its number, mixed ones in zero.
+    full = placed.filter("filled").select(
+        "piece", (F.col("bin") * (capacity + 1) + F.col("per_sequence")).alias("sequence_id"), "offset")
+    mixed = placed.filter("NOT filled").select("piece", "length").groupBy().applyInPandas(
+        together, "piece long, sequence_id long, offset long")
+    return pieces.join(full.unionByName(mixed), "piece").drop("piece")
 
 
 def vocabulary() -> str:
