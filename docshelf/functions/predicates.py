@@ -168,6 +168,24 @@ def search(terms_text: str, fields: list[str], operator: str = "and", analyzer:
     return all_of(*word_tests) if operator.lower() == "and" else any_of(*word_tests)
 
 
+def any_field(word: str, text: list[str], exact: list[str], lists: list[str], numbers: list[str],
+              analyzer: str = "whitespace", lenient: bool = False) -> Column:
+    """A word in some field: a token of a text, a whole value or list item, or the value of a number.
+
+    A word that is no number can't be compared with numbers: that is an error
+    unless ``lenient``, where it matches none.
+    """
+    tests = [match(f, word, analyzer) for f in text] + [term(f, word) for f in exact] + [term(f, word, multi=True) for f in lists]
+    try:
+        value = float(word)
+    except ValueError:
+        if numbers and not lenient:
+            raise ValueError(f"{word!r} is no number, as the fields {', '.join(numbers)} are") from None
+    else:
+        tests += [F.coalesce(F.col(f) == value, F.lit(False)) for f in numbers]
+    return any_of(*tests)
+
+
 def named_matches(named: dict[str, Column]) -> Column:
     """Names of the satisfied queries, in the given order, each once."""
     return F.filter(F.array(*[F.when(p, F.lit(n)) for n, p in named.items()]), lambda x: x.isNotNull())

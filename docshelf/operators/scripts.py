@@ -3,9 +3,8 @@
 A script computes the new document from the stored one; the batch row only
 supplies the id and parameters.  The common scripts are folds that Spark
 can pre-aggregate map-side, so they are offered as such: adding a counter
-(``sum``) and adding to a set (distinct ``(id, value)`` pairs).  A general
-fold over each id's rows is also offered; it gathers an id's parameters in
-one task, so it suits bounded per-id batches only.
+(``sum``), adding to a set (distinct ``(id, value)`` pairs) and assigning a
+value (``max_by``).
 """
 
 from __future__ import annotations
@@ -126,21 +125,28 @@ def set_union_update(target: DataFrame, batch: DataFrame, field: str, values: Co
     return out, rejected
 
 
-def fold_update(target: DataFrame, batch: DataFrame, field: str, params: Column, fn, id_col: str = "doc_id",
-                order: str = "seq") -> DataFrame:
-    """General scripted update: ``fn(acc, param) -> Column`` folded over each id's rows in order.
+def fields_update(target: DataFrame, batch: DataFrame, sums: dict[str, Column], assigns: list[str],
+                  id_col: str = "doc_id", order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """Scripted update of several fields of existing documents: ``doc[f] += value`` and ``doc[f] = row[f]``.
 
-    The parameters of one id are gathered into one array, so use it only when
-    the number of rows per id is bounded; prefer the counter and set scripts.
+    ``sums`` maps a counter to each row's increment; in sums a null counts as
+    0, and a counter the target lacks is added, null in documents without rows.
+    An assigned field takes the value of the id's last row, nulls included, a
+    list whole.  Both are aggregations, so no id's rows are gathered.
     """
-    rows = distinct_rows(batch, order).where(F.col(id_col).isNotNull())
-    per_id = rows.groupBy(F.col(id_col).alias("_id")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), params.alias("p")))).alias("_ps"),
-        F.count(F.lit(1)).alias("_rows"))
-    j = target.join(per_id, "_id", "left")
-    folded = F.when(F.col("_ps").isNull(), F.col(field)).otherwise(
-        F.aggregate(F.col("_ps"), F.col(field), lambda acc, x: fn(acc, x["p"])))
-    return j.select(*[
-        (F.col("_version") + F.coalesce("_rows", F.lit(0))).alias("_version") if c == "_version"
-        else folded.alias(c) if c == field else F.col(c)
-        for c in target.columns])
+    rows = distinct_rows(batch, order)
+    per_id = rows.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max_by(F.struct(*assigns), order).alias("_last"),
+        F.struct(*[F.sum(F.coalesce(c, F.lit(0))).alias(f) for f, c in sums.items()]).alias("_sums"))
+    hit = F.col("_rows").isNotNull()
+    new = {"_version": F.col("_version") + F.coalesce("_rows", F.lit(0))}
+    for f in sums:
+        old = F.col(f) if f in target.columns else F.lit(None).cast("bigint")
+        new[f] = F.when(hit, F.coalesce(old, F.lit(0)) + F.col(f"_sums.`{f}`")).otherwise(old)
+    for f in assigns:
+        new[f] = F.when(hit, F.col(f"_last.`{f}`")).otherwise(F.col(f))
+    docs = target.join(per_id, "_id", "left").withColumns(new).drop("_rows", "_last", "_sums")
+    absent = per_id.select(F.col("_id").alias(id_col)).join(target.select(F.col("_id").alias(id_col)), id_col, "left_anti")
+    rejected = (_rejects(rows.where(F.col(id_col).isNull()), F.lit("no_id"), id_col, order)
+                .unionByName(_rejects(rows.join(absent, id_col, "left_semi"), F.lit("document_missing"), id_col, order)))
+    return docs, rejected

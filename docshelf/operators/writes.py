@@ -304,16 +304,48 @@ def versioned_write(target: DataFrame, batch: DataFrame, fields: list[str], id_c
     return merged, rejected
 
 
-def merge_struct(old: Column, new: Column, fields: list[str], ignore_nulls: bool = False) -> Column:
-    """Merge two structs field by field.
+def optimistic_write(target: DataFrame, batch: DataFrame, fields: list[str], id_col: str = "doc_id",
+                     order: str = "seq", batch_col: str = "batch_no",
+                     meta: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Index with internal versions: a row applies only if its document still has the version its batch read.
 
-    A null field of ``new`` overwrites (so the merge equals ``new``) unless
-    ``ignore_nulls``, where it keeps the field of ``old``.
+    A batch reads versions before it writes, so of each id and batch the first
+    row applies and raises the version by 1; the others conflict.
     """
-    if ignore_nulls:
-        return F.when(new.isNull(), old).otherwise(
-            F.struct(*[F.coalesce(new.getField(f), old.getField(f)).alias(f) for f in fields]))
-    return new
+    rows = distinct_rows(batch, order)
+    keyed = rows.where(F.col(id_col).isNotNull())
+    winners = keyed.groupBy(F.col(id_col).alias("_id")).agg(
+        F.max_by(F.struct(*fields), F.struct(F.col(batch_col), -F.col(order))).alias("_new"),
+        F.count_distinct(batch_col).alias("_rows"))
+    merged = _merge(target, winners, fields, "full_outer", True, meta)
+    firsts = keyed.groupBy(id_col, batch_col).agg(F.min(order).alias(order))
+    conflicts = keyed.join(firsts, [id_col, batch_col, order], "left_anti")
+    rejected = _rejects(rows.where(F.col(id_col).isNull()), F.lit("no_id"), id_col, order).unionByName(
+        _rejects(conflicts, F.lit("version_conflict"), id_col, order))
+    return merged, rejected
+
+
+class UnrecoverableRowError(ValueError):
+    """A write met rows that it can't apply; ``bad_rows``, and ``first`` and ``reason`` of the first of them."""
+
+    def __init__(self, bad_rows: int, first: int, reason: str):
+        super().__init__(f"{bad_rows} rows can't be written, the first is row {first}: {reason}")
+        self.bad_rows, self.first, self.reason = bad_rows, first, reason
+
+
+def save_documents(docs: DataFrame, rejected: DataFrame, path: str, on_error: str = "fail", order: str = "seq") -> None:
+    """Write the result of a keyed write to a new folder.
+
+    By default one rejected row stops the write before any file is written;
+    ``on_error="skip"`` leaves rejected rows to the caller.
+    """
+    if on_error == "fail":
+        bad = rejected.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(order, "reason")).alias("first")).first()
+        if bad.n:
+            raise UnrecoverableRowError(bad.n, bad.first[order], bad.first.reason)
+    elif on_error != "skip":
+        raise ValueError(f"unknown policy {on_error!r}")
+    docs.write.parquet(path)
 
 
 def diff_collections(before: DataFrame, after: DataFrame, fields: list[str], key: str = "_id") -> DataFrame:

@@ -159,6 +159,15 @@ def sort_limit(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(W.orderBy(*order)).cast("int").alias("rank"), *KEY, "plays")
 
 
+def search_all_fields(spark: SparkSession, tables: str, words: str = "OTP 12 rock", lenient: bool = True) -> DataFrame:
+    """Documents in which any word matches a text, exact or number field, with the matching words."""
+    docs = documents(spark, tables)
+    tests = {word: P.any_field(word, text=["name", "description"], exact=["genre"], lists=["tags"],
+                               numbers=["plays", "rating"], lenient=lenient) for word in words.split()}
+    terms = F.filter(F.array(*[F.when(test, F.lit(word)) for word, test in tests.items()]), lambda t: t.isNotNull())
+    return docs.where(P.any_of(*tests.values())).select("_index", "_type", "_id", terms.alias("terms"))
+
+
 # --- reference SQL ------------------------------------------------------------
 # The same results stated in SQL over the input tables (registered as views
 # under their names); tests compare each job with its statement.
@@ -274,3 +283,11 @@ FILTER_MODES_COMPARE_SQL = " UNION ALL ".join([
     _mode_sql("contains_ig", f"len(list_filter({_D}, lambda t: contains(t, 'ig'))) > 0", "contains(description, 'ig')",
               f"len(list_filter({_D}, lambda t: contains(t, 'ig'))) > 0"),
 ])
+
+SEARCH_ALL_FIELDS_SQL = """
+WITH w AS (SELECT _index, _type, _id, genre, coalesce(tags, []) AS tags, plays, rating,
+                  regexp_split_to_array(coalesce(name, '') || ' ' || coalesce(description, ''), '\\s+') AS words FROM collection_docs),
+m AS (SELECT _index, _type, _id, list_filter(['OTP', '12', 'rock'], lambda t: list_contains(words, t) OR coalesce(genre = t, false)
+      OR list_contains(tags, t) OR (t = '12' AND (coalesce(plays = 12, false) OR coalesce(rating = 12, false)))) AS terms FROM w)
+SELECT * FROM m WHERE len(terms) > 0
+"""
