@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docshelf.functions import json as J
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
@@ -36,19 +35,6 @@ def is_iso(s) -> Column:
     return parse_iso(s).isNotNull()
 
 
-def from_epoch_millis(n) -> Column:
-    return F.timestamp_millis(_col(n).cast("bigint"))
-
-
-def parse_json_date(v) -> Column:
-    """Timestamp of a JSON value: a number is epoch milliseconds, a string ISO 8601."""
-    v = _col(v)
-    k = J.kind(v)
-    millis = F.try_variant_get(v, "$", "decimal(38,6)")
-    return (F.when(k == "number", F.timestamp_millis(F.floor(millis).try_cast("bigint")))
-            .when(k == "string", parse_iso(F.variant_get(v, "$", "string"))))
-
-
 def utc_format(ts, fmt: str) -> Column:
     """Format the UTC wall-clock time of a timestamp."""
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)

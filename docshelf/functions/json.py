@@ -115,11 +115,6 @@ def as_string(v) -> Column:
     return F.when(kind(v) == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def as_text(v) -> Column:
-    """Text of a value for messages: strings unchanged, everything else as JSON."""
-    return as_string(v)
-
-
 def as_array(v) -> Column:
     """Array of variants, or null when the value is not an array."""
     return F.try_variant_get(_col(v), "$", "array<variant>")
