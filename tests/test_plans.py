@@ -53,7 +53,7 @@ def test_hot_ids_are_spread_before_reduction(spark, data_dir):
     docs, _ = W.upsert_write(writes.artist_target(spark, tables), writes.artist_batch(spark, tables), W.ARTIST_FIELDS)
     text = docs._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(doc_id#\d+, seq#\d+", text)
-    versioned, _ = W.versioned_write(writes.artist_target(spark, tables), writes.artist_batch(spark, tables),
-                                     W.ARTIST_FIELDS)
-    vtext = versioned._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"hashpartitioning\(doc_id#\d+, _seg#\d+", vtext)
+    versioned, rejected = W.versioned_write(writes.artist_target(spark, tables), writes.artist_batch(spark, tables),
+                                            W.ARTIST_FIELDS)
+    assert "partial_max_by" in plan_text(versioned) and "Window" not in plan_text(versioned)
+    assert re.search(r"hashpartitioning\(doc_id#\d+, _seg#\d+", plan_text(rejected))
