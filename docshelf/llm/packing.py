@@ -48,19 +48,33 @@ def cut(tokens: int, capacity: int = CAPACITY) -> list[int]:
     return lengths
 
 
-class Encoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers.
+class Ids(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, looked up when a word first occurs."""
 
-    The tokenizer sees each different word once per task; no token crosses white space.
-    """
+    def __init__(self, tokenize):
+        super().__init__()
+        self.tokenize = tokenize
+
+    def __missing__(self, word):
+        if len(self) > 500_000:  # the words are looked up anew when they occur again
+            self.clear()
+        ids = self.tokenize(word)
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
+class Encoder:
+    """Token ids of whole texts.  The tokenizer sees each different word once per task; no token crosses white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
-        self.model = self.whole.model
-        self.specials = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.known: dict = {}
+        whole = Tokenizer.from_file(path)
+        tokenize = whole.model.tokenize
+        self.specials = [t.content for t in whole.get_added_tokens_decoder().values()]
+        self.plain = Ids(lambda w: [t.id for t in tokenize(w if w.isascii() and w.isprintable() else
+                                                           w.encode().decode("latin-1").translate(SPELLING))])
+        self.other = Ids(lambda w: whole.encode(w.decode(), add_special_tokens=False).ids)
 
     def ids(self, text: str) -> bytes:
         try:
@@ -68,17 +82,9 @@ class Encoder:
             plain = not ("<|" in text and any(s in text for s in self.specials))
         except UnicodeEncodeError:
             plain = False
-        words = WORDS.findall(text.lower()) if plain else text.encode("utf-8", "replace").split()
-        for w in {w for w in words if w not in self.known}:
-            if plain:
-                ids = [t.id for t in self.model.tokenize(w.encode().decode("latin-1").translate(SPELLING))]
-            else:
-                ids = self.whole.encode(w.decode(), add_special_tokens=False).ids
-            self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
-        encoded = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > 500_000:  # they are looked up anew when they occur again
-            self.known.clear()
-        return encoded
+        if plain:
+            return b"".join(map(self.plain.__getitem__, WORDS.findall(text.lower())))
+        return b"".join(map(self.other.__getitem__, text.encode("utf-8", "replace").split()))
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
