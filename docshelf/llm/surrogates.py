@@ -31,6 +31,14 @@ SYLLABLES = {
 ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
 
 
+def has_entities(text: Column) -> Column:
+    """Whether a text holds personal data.  Few texts have the signs that every entity needs, which are quickly found."""
+    signs = text.rlike("[0-9@]")
+    for title in f"{FEMALE}|{MALE}".split("|"):
+        signs = signs | text.contains(title)
+    return F.when(signs, text.rlike(ENTITY)).otherwise(F.lit(False))
+
+
 def kind_of(value: Column) -> Column:
     return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone")
             .when(value.rlike(r"^\p{L}"), "person").when(value.rlike(r"^[0-9]{3}-[0-9]{2}-"), "social")
@@ -126,7 +134,7 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     table gives an empty result.
     """
     secret, docs = F.lit(key), id_and_text(docs, id_col, text_col)
-    found = docs.filter(F.col("text").rlike(ENTITY)).withColumn("values", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = docs.filter(has_entities(F.col("text"))).withColumn("values", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     mentions = found.select("doc_id", F.explode(F.array_distinct("values")).alias("value")).withColumn(
         "kind", kind_of(F.col("value"))).withColumn("who", identity(F.col("kind"), F.col("value")))
     mentions = stored(mentions.distinct(), "surrogates")
@@ -140,7 +148,7 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
         part, F.coalesce(F.element_at("names", value), F.lit("")))), "")
     changed = found.join(by_doc, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select(
         "doc_id", text.alias("text"), F.size("values").alias("n_entities"))
-    clean = docs.filter(~F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))).withColumn("n_entities", F.lit(0))
+    clean = docs.filter(~has_entities(F.col("text"))).withColumn("n_entities", F.lit(0))
     return clean.unionByName(changed)
 
 
