@@ -20,8 +20,9 @@ from docshelf.llm.storage import id_and_text, read_documents, stored
 ASSIGN = re.compile(r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-#: Strings that the tests look at: words of an encoding's alphabet, long enough to tell.
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Strings that the tests look at: words of an encoding's alphabet, long enough to tell.  An equals sign is padding at
+#: the end of a string only; elsewhere it parts a name from its value, and both are looked at.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Encodings from the smallest alphabet up; a string has the first that holds all its characters.
 ENCODINGS = [("hex", "0123456789abcdef"), ("hex", "0123456789ABCDEF"), ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),

@@ -93,6 +93,16 @@ def test_random_strings_are_told_from_written_ones(spark):
     assert {text[s.start:s.end] for s in row.random} == set(random_ones)
 
 
+def test_random_values_after_an_equals_sign(spark):
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    values = ["".join(rng.choices(letters, k=40)) for _ in range(4)]  # made up, no real keys
+    text = (f"AWS_SECRET_ACCESS_KEY={values[0]}\nhttps://files.example.com/a?sig={values[1]}&part=2 "
+            f"https://files.example.com/b?part=2&sig={values[2]}== {values[3]}=on")
+    row = by_id(secret_scan.secrets_in(documents(spark, [(1, text)])))[1]
+    assert [text[s.start:s.end] for s in row.random] == [values[0], values[1], f"{values[2]}==", values[3]]
+
+
 def test_secrets_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = secret_scan.secrets_in(docs).collect()
