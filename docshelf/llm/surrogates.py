@@ -16,12 +16,22 @@ from docshelf.llm.storage import id_and_text, read_documents, stored
 FEMALE = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|госпожа"
 MALE = "Mr|Monsieur|Herr|Señor|Sr|Господин|господин"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*(?<=[.][A-Za-z]{2,24})"
-PHONE = r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)"
+#: What can stand between two digits of a phone number.
+GAP = r"\)?(?: / |[ \u00a0\u202f./\u2010-\u2013-])?\(?"
+#: Numbers with a country code have 15 digits at most; those of +1 and +7 have eleven, so a number after them isn't theirs.
+PHONE = rf"(?<![\w+])\+(?:[17](?:{GAP}[0-9]){{10}}|[0-9](?:{GAP}[0-9]){{6,14}})(?!\w)"
+#: National numbers: three, three and four digits, or a leading zero and nine digits or more that don't begin with a date.
+NATIONAL = (r"(?<![\w+]|[0-9][ .,/-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])"
+            r"|0[1-9](?:[ \u00a0\u202f.-][0-9]{2}){4}"
+            r"|(?!0[0-9][./-][0-9]{1,2}[./-][0-9]{4}(?![0-9]))"
+            rf"(?=\(?0(?:{GAP}[0-9]){{8,14}}(?!\w))\(?0[0-9]{{1,5}}(?:\) ?| ?[/-] ?|[ \u00a0\u202f.])[0-9](?:{GAP}[0-9])*+)(?!\w)")
+#: Digits that a phone number keeps: its country code, or the zero before an area code.
+CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?!\w|\.[0-9])"
 CARD = r"(?<!\w)[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?!\w)"
 SOCIAL = r"(?<!\w)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)"
 PERSON = rf"(?<!\w)(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ENTITY = f"(?U:{PERSON})|{EMAIL}|{PHONE}|{SOCIAL}|{CARD}|{ADDRESS}"
+ENTITY = f"(?U:{PERSON})|{EMAIL}|{PHONE}|{SOCIAL}|{CARD}|{ADDRESS}|{NATIONAL}"
 
 #: Syllables of invented names, one for each hexadecimal digit, by script.
 SYLLABLES = {
@@ -42,12 +52,12 @@ def has_entities(text: Column) -> Column:
 def kind_of(value: Column) -> Column:
     return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone")
             .when(value.rlike(r"^\p{L}"), "person").when(value.rlike(r"^[0-9]{3}-[0-9]{2}-"), "social")
-            .when(value.contains("."), "address").otherwise("card"))
+            .when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "address").when(value.rlike(f"^{CARD}$"), "card").otherwise("national"))
 
 
 def identity(kind: Column, value: Column) -> Column:
     """What all spellings of an entity have in common: digits, the lower-case address, or the lower-case surname."""
-    return (F.when(kind.isin("phone", "card", "social"), F.regexp_replace(value, "[^0-9]", ""))
+    return (F.when(kind.isin("phone", "national", "card", "social"), F.regexp_replace(value, "[^0-9]", ""))
             .when(kind == "person", F.concat(F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic ").otherwise("latin "),
                                              F.lower(F.regexp_extract(value, r"(\S+)$", 1))))
             .otherwise(F.lower(value)))
@@ -64,7 +74,7 @@ def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Colu
     """A keyed replacement for an identity; every attempt gives another one, from a space that grows in the end."""
     hashed = F.sha2(F.concat_ws("\x1f", key, kind, who, attempt), 512)
     digits = F.translate(hashed, "abcdef", "012345")
-    code = F.greatest(F.length(who) - 10, F.lit(0))  # a phone number keeps its country code
+    code = F.length(F.when(kind == "phone", F.regexp_extract(who, CODE, 0)).otherwise(F.regexp_extract(who, "^0?", 0)))
     letters = F.translate(hashed, "0123456789", "ghijklmnop")
     stem = F.length(F.regexp_extract(who, r"^(.*)\.", 1))
 
@@ -77,7 +87,7 @@ def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Colu
                      F.array_join(F.transform(F.sequence(F.lit(1), F.length(who)), letter), ""))
     octets = [F.conv(F.substring(hashed, i, 2), 16, 10) for i in (1, 3, 5, 7)]
     return (F.when(kind == "email", email).when(kind == "address", F.concat_ws(".", *octets))
-            .when(kind == "phone", F.concat(F.substr(who, F.lit(1), code), F.substr(digits, F.lit(1), F.length(who) - code)))
+            .when(kind.isin("phone", "national"), F.concat(F.substr(who, F.lit(1), code), F.substr(digits, F.lit(1), F.length(who) - code)))
             .when(kind == "person", F.when(who.startswith("latin"), F.concat(F.lit("latin "), F.lower(_name(hashed, "latin", attempt + 3))))
                   .otherwise(F.concat(F.lit("cyrillic "), F.lower(_name(hashed, "cyrillic", attempt + 3)))))
             .otherwise(F.substr(digits, F.lit(1), F.length(who))))
@@ -100,7 +110,7 @@ def spelled(key: Column, kind: Column, value: Column, new: Column) -> Column:
         fits = new.startswith(script) & (female if gender == "f" else ~female)
         first = F.when(fits, _name(hashed, script, 2, ending)).otherwise(first)
     person = F.concat_ws(" ", title, F.when(given != "", first), F.initcap(F.regexp_extract(new, r"(\S+)$", 1)))
-    return (F.when(kind.isin("phone", "card", "social"), number).when(kind == "person", person)
+    return (F.when(kind.isin("phone", "national", "card", "social"), number).when(kind == "person", person)
             .when(value == F.upper(value), F.upper(new)).otherwise(new))
 
 
@@ -126,8 +136,8 @@ def replacements(entities: DataFrame, key: Column) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``doc_id, text, n_entities`` for every document, with surrogates for the personal data in its text.
 
-    Found are e-mail addresses, phone numbers with a country code, card and social security numbers, IPv4 addresses and
-    names after a title.  Whoever has ``key`` can make the same replacements again.  Texts without personal data don't
+    Found are e-mail addresses, phone numbers with a country code or in national form with separators, card and social
+    security numbers, IPv4 addresses and names after a title.  Whoever has ``key`` can make the same replacements again.  Texts without personal data don't
     leave their task.
 
     Null texts stay null and empty ones empty, with no entity.  Null and repeated ids are kept as they are.  An empty

@@ -148,6 +148,20 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert by_id(surrogates.with_surrogates(docs, "other"))[1].text != new
 
 
+def test_surrogates_for_phone_numbers_of_several_countries(spark):
+    numbers = ["+33 6 12 34 56 78", "+49 89 12 34 56 78", "+49 (0)171 1234567", "(555) 123-4567", "555-123-4567",
+               "06 12 34 56 78", "06.12.34.56.78", "030 1234567", "(089) 12 34 56 78", "0171/1234567"]  # made up
+    others = ["01.02.2024 10:30", "2024-01-02", "0.123456789", "1 000 000", "3.14"]
+    docs = documents(spark, [(i, f"Call {n}, please") for i, n in enumerate([*numbers, *others])])
+    got = by_id(surrogates.with_surrogates(docs, "key"))
+    for i, number in enumerate(numbers):
+        new = re.fullmatch("Call (.*), please", got[i].text)[1]
+        assert got[i].n_entities == 1 and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", number), (number, new)
+        assert sum(a != b for a, b in zip(new, number)) > 3
+    assert got[0].text.startswith("Call +33 ") and got[5].text.startswith("Call 0")
+    assert [got[len(numbers) + i].text for i in range(len(others))] == [f"Call {n}, please" for n in others]
+
+
 def test_surrogates_stay_distinct_in_a_small_space(spark):
     texts = [(i, f"{a}{b}@c.de") for i, (a, b) in enumerate((a, b) for a in "abcdefghijklmnop" for b in "abcdefghijklmnop")]
     new = {r.text for r in surrogates.with_surrogates(documents(spark, texts), "key").collect()}
