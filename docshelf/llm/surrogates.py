@@ -6,6 +6,7 @@ get the same replacement, and no two entities share one.
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,15 @@ CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?!\w|\.[0-9])"
 CARD = r"(?<!\w)[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?!\w)"
 SOCIAL = r"(?<!\w)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)"
-PERSON = rf"(?<!\w)(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+#: Initials, and small words within a name, both before another name.
+MINOR = (r"(?:(?:\p{Lu}\.?(?:-?\p{Lu}\.)*|(?:van|von|vom|zu|zur|zum|de|del|della|di|da|dos|du|af|av|bin|ibn)"
+         r"(?: (?:der|den|dem|la|las|los|le|het|ter|ten))?) )*+")
+NAME = rf"{MINOR}(?:\p{{L}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}'-]+"
+#: What tells a given name from initials and small words.
+GIVEN = r"\p{Lu}[\p{L}\p{M}'-]*\p{L}$"
+#: A title and any number of names, of which the last is the surname.
+PERSON = (rf"(?<!\w)(?:{FEMALE}|{MALE})\.? {NAME}"
+          rf"(?: (?!(?:{FEMALE}|{MALE}|Jr|II|III|IV)\b){NAME})*+")
 ENTITY = f"(?U:{PERSON})|{EMAIL}|{PHONE}|{SOCIAL}|{CARD}|{ADDRESS}|{NATIONAL}"
 
 #: Syllables of invented names, one for each hexadecimal digit, by script.
@@ -63,6 +72,16 @@ def identity(kind: Column, value: Column) -> Column:
             .otherwise(F.lower(value)))
 
 
+def moved_initials(key: str) -> tuple[str, str]:
+    """Capital letters, and the letter of the same alphabet for each: never the same one, and none for two."""
+    old, new = "", ""
+    for first, last in ((0x41, 0x5A), (0xC0, 0xDE), (0x100, 0x17F), (0x370, 0x3FF), (0x400, 0x42F)):
+        letters = sorted(filter(str.isupper, map(chr, range(first, last + 1))),
+                         key=lambda letter: hashlib.sha256(f"{key}\x1finitial\x1f{letter}".encode()).digest())
+        old, new = old + "".join(letters), new + "".join(letters[1:] + letters[:1])
+    return old, new
+
+
 def _name(digits: Column, script: str, syllables: Column | int, ending: str = "") -> Column:
     parts = F.transform(F.sequence(F.lit(1), F.lit(syllables) if isinstance(syllables, int) else syllables),
                         lambda i: F.get(F.array(*map(F.lit, SYLLABLES[script])),
@@ -93,8 +112,8 @@ def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Colu
             .otherwise(F.substr(digits, F.lit(1), F.length(who))))
 
 
-def spelled(key: Column, kind: Column, value: Column, new: Column) -> Column:
-    """The new identity in the format of one mention: separators, letter case, title, and a given name if it had one."""
+def spelled(key: str, kind: Column, value: Column, new: Column) -> Column:
+    """The new identity in the format of one mention: separators, letter case, title, given names and initials."""
 
     def character(i: Column) -> Column:
         digit = F.length(F.regexp_replace(F.substr(value, F.lit(1), i), "[^0-9]", ""))
@@ -102,14 +121,18 @@ def spelled(key: Column, kind: Column, value: Column, new: Column) -> Column:
         return F.when(old.rlike("[0-9]"), F.substr(new, digit, F.lit(1))).otherwise(old)
 
     number = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), character), "")
-    title, given = F.regexp_extract(value, r"^(\S+)", 1), F.regexp_extract(value, r"^\S+ (\S+) \S+$", 1)
-    hashed = F.sha2(F.concat_ws("\x1f", key, F.lit("given"), F.lower(given)), 256)
-    female = title.rlike(f"^(?:{FEMALE})[.]?$")
-    first = F.lit("")
-    for (script, gender), ending in ENDINGS.items():
-        fits = new.startswith(script) & (female if gender == "f" else ~female)
-        first = F.when(fits, _name(hashed, script, 2, ending)).otherwise(first)
-    person = F.concat_ws(" ", title, F.when(given != "", first), F.initcap(F.regexp_extract(new, r"(\S+)$", 1)))
+    words = F.split(value, " ")
+    female = F.get(words, F.lit(0)).rlike(f"^(?:{FEMALE})[.]?$")
+
+    def word(old: Column, i: Column) -> Column:
+        hashed, first = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("given"), F.lower(old)), 256), F.lit("")
+        for (script, gender), ending in ENDINGS.items():
+            fits = new.startswith(script) & (female if gender == "f" else ~female)
+            first = F.when(fits, _name(hashed, script, 2, ending)).otherwise(first)
+        return (F.when(i == 0, old).when(i == F.size(words) - 1, F.initcap(F.regexp_extract(new, r"(\S+)$", 1)))
+                .when(old.rlike(GIVEN), first).otherwise(F.translate(old, *moved_initials(key))))
+
+    person = F.array_join(F.transform(words, word), " ")
     return (F.when(kind.isin("phone", "national", "card", "social"), number).when(kind == "person", person)
             .when(value == F.upper(value), F.upper(new)).otherwise(new))
 
@@ -149,7 +172,7 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
         "kind", kind_of(F.col("value"))).withColumn("who", identity(F.col("kind"), F.col("value")))
     mentions = stored(mentions.distinct(), "surrogates")
     table = replacements(mentions.select("kind", "who"), secret)
-    new = spelled(secret, F.col("kind"), F.col("value"), F.col("new"))
+    new = spelled(key, F.col("kind"), F.col("value"), F.col("new"))
     by_doc = mentions.join(table, ["kind", "who"]).groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("value", new.alias("new")))).alias("names")).withColumnRenamed(
         "doc_id", "of_doc")

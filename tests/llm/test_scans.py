@@ -148,6 +148,17 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert by_id(surrogates.with_surrogates(docs, "other"))[1].text != new
 
 
+def test_surrogates_for_names_of_many_parts(spark):
+    people = ("Mr Juan Carlos Garcia, Mrs Mary J. Smith, Mr. J. Smith, Herr Ludwig van Beethoven, Mr John F Brown Jr. and "
+              "Mr Garcia. He left.")  # made up
+    new = by_id(surrogates.with_surrogates(documents(spark, [(1, people)]), "key"))[1].text
+    m = re.fullmatch(r"Mr (\w+n) (\w+n) (\w+), Mrs (\w+na) ([A-Z])\. (\w+), Mr\. ([A-Z])\. (\w+), Herr (\w+n) van (\w+), "
+                     r"Mr (\w+n) ([A-Z]) (\w+) Jr\. and Mr (\w+)\. He left\.", new)
+    assert m, new
+    assert m[3] == m[14] and m[6] == m[8] and m[5] == m[7] != "J"
+    assert not set(re.findall(r"\w{3,}", people)) & set(m.groups())
+
+
 def test_surrogates_for_phone_numbers_of_several_countries(spark):
     numbers = ["+33 6 12 34 56 78", "+49 89 12 34 56 78", "+49 (0)171 1234567", "(555) 123-4567", "555-123-4567",
                "06 12 34 56 78", "06.12.34.56.78", "030 1234567", "(089) 12 34 56 78", "0171/1234567"]  # made up
