@@ -82,6 +82,21 @@ def moved_initials(key: str) -> tuple[str, str]:
     return old, new
 
 
+def given_name(value: Column, word: Column) -> Column:
+    """Identity of a given name in a person's mention: script, gender by the title, and the name in lower case."""
+    return F.concat(F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic ").otherwise("latin "),
+                    F.when(value.rlike(rf"^(?:{FEMALE})\b"), "f ").otherwise("m "), F.lower(word))
+
+
+def identities(kind: Column, value: Column, who: Column) -> Column:
+    """``kind, who`` of all that gets a replacement in a mention: the entity, and the given names of a person."""
+    words = F.split(value, " ")
+    names = F.filter(F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0))), lambda word: word.rlike(GIVEN))
+    given = F.transform(names, lambda word: F.struct(F.lit("given").alias("kind"), given_name(value, word).alias("who")))
+    own = F.array(F.struct(kind.alias("kind"), who.alias("who")))
+    return F.when(kind == "person", F.array_distinct(F.concat(own, given))).otherwise(own)
+
+
 def _name(digits: Column, script: str, syllables: Column | int, ending: str = "") -> Column:
     parts = F.transform(F.sequence(F.lit(1), F.lit(syllables) if isinstance(syllables, int) else syllables),
                         lambda i: F.get(F.array(*map(F.lit, SYLLABLES[script])),
@@ -104,16 +119,21 @@ def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Colu
 
     email = F.concat(F.when(attempt > 3, F.substr(letters, F.lit(100), attempt)).otherwise(""),
                      F.array_join(F.transform(F.sequence(F.lit(1), F.length(who)), letter), ""))
+    given = F.coalesce(*[
+        F.when(who.startswith(f"{script} {gender} "),
+               F.concat(F.lit(f"{script} {gender} "), F.lower(_name(hashed, script, attempt + 3, ending))))
+        for (script, gender), ending in ENDINGS.items()])
     octets = [F.conv(F.substring(hashed, i, 2), 16, 10) for i in (1, 3, 5, 7)]
-    return (F.when(kind == "email", email).when(kind == "address", F.concat_ws(".", *octets))
+    return (F.when(kind == "email", email).when(kind == "given", given).when(kind == "address", F.concat_ws(".", *octets))
             .when(kind.isin("phone", "national"), F.concat(F.substr(who, F.lit(1), code), F.substr(digits, F.lit(1), F.length(who) - code)))
             .when(kind == "person", F.when(who.startswith("latin"), F.concat(F.lit("latin "), F.lower(_name(hashed, "latin", attempt + 3))))
                   .otherwise(F.concat(F.lit("cyrillic "), F.lower(_name(hashed, "cyrillic", attempt + 3)))))
             .otherwise(F.substr(digits, F.lit(1), F.length(who))))
 
 
-def spelled(key: str, kind: Column, value: Column, new: Column) -> Column:
-    """The new identity in the format of one mention: separators, letter case, title, given names and initials."""
+def spelled(key: str, kind: Column, value: Column, names: Column) -> Column:
+    """A mention with its new identities (a map by the old ones) in its own format: separators, case, title, initials."""
+    new = F.element_at(names, identity(kind, value))
 
     def character(i: Column) -> Column:
         digit = F.length(F.regexp_replace(F.substr(value, F.lit(1), i), "[^0-9]", ""))
@@ -122,13 +142,9 @@ def spelled(key: str, kind: Column, value: Column, new: Column) -> Column:
 
     number = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), character), "")
     words = F.split(value, " ")
-    female = F.get(words, F.lit(0)).rlike(f"^(?:{FEMALE})[.]?$")
 
     def word(old: Column, i: Column) -> Column:
-        hashed, first = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("given"), F.lower(old)), 256), F.lit("")
-        for (script, gender), ending in ENDINGS.items():
-            fits = new.startswith(script) & (female if gender == "f" else ~female)
-            first = F.when(fits, _name(hashed, script, 2, ending)).otherwise(first)
+        first = F.initcap(F.regexp_extract(F.element_at(names, given_name(value, old)), r"(\S+)$", 1))
         return (F.when(i == 0, old).when(i == F.size(words) - 1, F.initcap(F.regexp_extract(new, r"(\S+)$", 1)))
                 .when(old.rlike(GIVEN), first).otherwise(F.translate(old, *moved_initials(key))))
 
@@ -171,11 +187,13 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     mentions = found.select("doc_id", F.explode(F.array_distinct("values")).alias("value")).withColumn(
         "kind", kind_of(F.col("value"))).withColumn("who", identity(F.col("kind"), F.col("value")))
     mentions = stored(mentions.distinct(), "surrogates")
-    table = replacements(mentions.select("kind", "who"), secret)
-    new = spelled(key, F.col("kind"), F.col("value"), F.col("new"))
-    by_doc = mentions.join(table, ["kind", "who"]).groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", new.alias("new")))).alias("names")).withColumnRenamed(
-        "doc_id", "of_doc")
+    parts = mentions.select("value", "kind", "who").distinct().select(
+        "value", F.inline(identities(F.col("kind"), F.col("value"), F.col("who"))))
+    new = spelled(key, kind_of(F.col("value")), F.col("value"), F.col("names"))
+    table = parts.join(replacements(parts.select("kind", "who"), secret), ["kind", "who"]).groupBy("value").agg(
+        F.map_from_entries(F.collect_list(F.struct("who", "new"))).alias("names")).select("value", new.alias("new"))
+    by_doc = mentions.join(table, "value").groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("names")).withColumnRenamed("doc_id", "of_doc")
     between = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(between, "values", lambda part, value: F.concat(
         part, F.coalesce(F.element_at("names", value), F.lit("")))), "")

@@ -179,6 +179,12 @@ def test_surrogates_stay_distinct_in_a_small_space(spark):
     assert len(new) == len(texts) and not new & {t for _, t in texts}
 
 
+def test_given_names_stay_distinct(spark):
+    texts = [(i, f"Mr {a}{b}{c} Smith") for i, (a, b, c) in enumerate((a, b, c) for a in "ABCDEFGHIJ" for b in "aeiou" for c in "klmnrstx")]
+    new = {r.text for r in surrogates.with_surrogates(documents(spark, texts), "key").collect()}
+    assert len(new) == len(texts) > 256 and len({t.split()[-1] for t in new}) == 1
+
+
 def test_surrogates_odd_rows(spark):
     docs = documents(spark, [*ODD, (None, "a.b@example.com"), (8, "x@example.com"), (8, "x@example.com")])
     rows = surrogates.with_surrogates(docs, "key").collect()
