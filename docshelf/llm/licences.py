@@ -12,28 +12,42 @@ from pyspark.sql import functions as F
 from docshelf.llm.licence_texts import KNOWN
 from docshelf.llm.storage import id_and_text, read_documents
 
-#: A line that says who holds the copyright, and since when.
-COPYRIGHT_LINE = r"(?mi)^[^\p{L}\n(©]*+(?:copyright\b|\(c\)|©)[^\n]*$"
+#: Words that follow 'copyright' or '(c)' at the start of a line within a licence, also in capitals.
+_IN_TEXTS = (r"(?:holders?|owners?|notices?|laws?|licen[sc]es?|interests?|statements?|disclaimers?|treaty|treaties|and|or|in|on|to|of"
+             r"|is|as|for|with|resulting|permission|you|your|under|any|if|all|each|this|that|no|an?|it|use|where|when)\b")
+#: A line that says who holds the copyright, and since when: a sign, a year, a blank to fill in or a name must follow.
+COPYRIGHT_LINE = (r"(?mi)^[^\p{L}\n(©]*+(?:©|(?:copyright\b|\(c\))[ \t:,.-]*+"
+                  rf"(?:\(c\)|©|[0-9<\[{{]|by\b|copyright\b|(?!{_IN_TEXTS})(?-i:\p{{Lu}})))[^\n]*$")
 #: Spellings that mean the same, after punctuation has become a blank.
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "favour": "favor",
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "http ": "https ", "all rights reserved": "",
+    "  ": " ",
 }
 
 
+def _respelled(text: Column) -> Column:
+    for old, new in SPELLINGS.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of every line that has words, as an array."""
     text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    for old, new in SPELLINGS.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
+    text = _respelled(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text, in which a spelling of several words can have stood on two lines."""
+    return F.trim(_respelled(F.array_join(lines, " ")))
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """``licence, digest`` of the known texts."""
     table = spark.createDataFrame(texts, "licence string, text string")
-    return table.select("licence", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest")).distinct()
+    return table.select("licence", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,7 +61,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     id count together.  An empty table gives an empty result.
     """
     lines = id_and_text(docs, id_col, text_col).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    texts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text"))),
+    texts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), canonical_text(F.col("lines")).alias("text"))),
                      F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text"))))
     return (lines.filter(F.size("lines") > 0).select("doc_id", F.inline(texts))
             .select("doc_id", "whole", F.sha2("text", 256).alias("digest"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from docshelf.llm import decontamination, licences, secret_scan, surrogates
-from docshelf.llm.licence_texts import KNOWN
+from docshelf.llm.licence_texts import FULL_TEXTS, KNOWN
 from tests.llm.helpers import ODD, by_id, documents
 
 WORDS = "river stone cloud lamp tiger bread music north paper glass".split()
@@ -119,6 +120,16 @@ def test_licences(spark):
     assert found == {(1, "MIT", True), (3, "Apache-2.0", False), (3, "MIT", False)}
 
 
+def test_licences_at_any_line_width(spark):
+    texts = [(licence, text) for licence, text in FULL_TEXTS if licence in ("MIT", "BSD-3-Clause", "Apache-2.0", "MPL-2.0")]
+    wrapped = [(licence, "\n\n".join(textwrap.fill(" ".join(part.split()), width, break_on_hyphens=False, break_long_words=False)
+                                     for part in re.split(r"\n\s*\n", text)))
+               for licence, text in texts for width in range(44, 121, 5)]
+    docs = documents(spark, [(i, text) for i, (_, text) in enumerate(wrapped)])
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(docs, licences.known_licences(spark)).filter("whole_text").collect()}
+    assert {(i, licence) for i, (licence, _) in enumerate(wrapped)} == found
+
+
 def test_licences_odd_rows(spark):
     docs, known = documents(spark, ODD), licences.known_licences(spark)
     assert licences.find_licences(docs, known).count() == 0
