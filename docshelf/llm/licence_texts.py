@@ -1,4 +1,7 @@
-"""Known licence texts: full texts of short licences, and the notices that name a licence."""
+"""Known licence texts: full texts, the long ones from the files beside, and the notices that name a licence."""
+
+import re
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
 TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -66,6 +69,15 @@ FULL_TEXTS = [
     for text in (body, f"{title}\n\n{body}")
 ]
 
+#: The part after a licence's terms that tells how to use it, which many copies leave out.
+_HOW_TO = re.compile(r"^[ \t]*(?:(?:appendix|addendum):[ \t]*)?how to (?:apply|use) (?:these terms|the apache|this license)", re.I | re.M)
+FULL_TEXTS += [
+    (file.name.removesuffix(".txt"), text)
+    for file in sorted(files("docshelf.llm").joinpath("licence_files").iterdir(), key=lambda file: file.name)
+    for whole in [file.read_text(encoding="utf-8")]
+    for text in dict.fromkeys([whole, _HOW_TO.split(whole)[0]])
+]
+
 #: Licence and the names that notices use for it.
 NAMES = {
     "MIT": ["the MIT License", "MIT"],
