@@ -8,6 +8,8 @@ names an object key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ _WHOLE_FRACTION = (r'\G((?:[^"0-9]++|"(?:[^"\\]++|\\.)*+"|[0-9]++(?!\.)|[0-9]++\
 _END = "\u0001end"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse(text) -> Column:
     """VARIANT of a text that holds exactly one JSON value; null for any other text.
 
@@ -44,8 +51,12 @@ def parse(text) -> Column:
     text = _col(text)
     text = F.when(text.contains(".0"), F.regexp_replace(text, _WHOLE_FRACTION, "$1E0")).otherwise(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"\\u0001end"]')))
-    alone = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.variant_get(listed, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+
+    def only_value(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "string") == _END) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.variant_get(v, "$[0]", "variant"))
+
+    return once(listed, only_value)
 
 
 def key_path(*keys: str) -> str:

@@ -35,6 +35,11 @@ SCHEMAS: dict[str, str] = {
         "msg_id bigint, emitted_at timestamp, attempt int, number int, title string, author string, "
         "lang string, body string, source string"
     ),
+    "spans": (
+        "span_id bigint, trace_id bigint, parent_id bigint, received_at timestamp, started_at timestamp, "
+        "duration_us bigint, service string, operation string, failed boolean, attributes string"
+    ),
+    "template_rules": "position int, path_match string, field_type string",
     "field_mappings": (
         "index_name string, type_name string, field_path string, field_type string, analyzed boolean, "
         "date_format string"

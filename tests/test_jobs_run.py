@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from docshelf.plans import documents, geo, interchange, profiles, routing, scans, search, stats, updates, writes
+from docshelf.plans import documents, geo, interchange, nested, profiles, routing, scans, search, stats, updates, writes
 from docshelf.sources import collections as C
 from docshelf.streaming import jobs as streams
 
-MODULES = [documents, geo, interchange, routing, scans, search, stats, writes, profiles, updates, streams]
+MODULES = [documents, geo, interchange, nested, routing, scans, search, stats, writes, profiles, updates, streams]
 HELPERS = {"artist_target", "artist_batch", "upsert_artists", "conformed", "raw_objects", "ingest_lines",
            "declared_mapping", "save_outputs", "read_stream", "run"}
 
