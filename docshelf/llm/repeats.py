@@ -212,6 +212,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = (phrases.groupBy("trigger").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
                                              F.max("stretch").alias("high"))
               .filter("n > 1").select("trigger", F.expr("low = high").alias("alike")))
+    shared = stored(shared, "repeats")  # joined as a table, so that Spark can split the rows of a frequent trigger
     found = stored(phrases.join(shared, "trigger"), "repeats")
     kinds = stored(found.filter("NOT alike").groupBy("trigger", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "places")).alias("at")), "repeats")
@@ -277,8 +278,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     twice = many.groupBy("trigger", "passage").count().filter("count > 1").select("trigger", "passage")
     many = many.filter("lone").join(twice, ["trigger", "passage"], "left_semi").select(
         "key", "start", (F.col("start") + LENGTH).alias("end"))
-    return (whole.unionByName(few).unionByName(many)
-            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return stored(whole.unionByName(few).unionByName(many)
+                  .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats")
 
 
 def _whole_groups(table: pa.Table, triggers: np.ndarray) -> Iterator[pa.Table]:
