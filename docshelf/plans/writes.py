@@ -18,6 +18,7 @@ from docshelf.operators import writes as W
 from docshelf.session import new_folder, stable_folder
 from docshelf.sources import store
 from docshelf.sources.collections import read_collection
+from docshelf.sources.parts import PartedCollection
 from docshelf.sources.tables import read_table, table_path
 from docshelf.streaming import sinks
 
@@ -162,46 +163,40 @@ def write_children_with_parent(spark: SparkSession, tables: str) -> DataFrame:
     return out["collection"].select("_id", "_parent", "_routing", "_version", "name")
 
 
-def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool = False) -> DataFrame:
-    """Upsert the artist rows batch by batch, each batch on the previous state, reporting each state.
+def apply_batches_in_order(spark: SparkSession, tables: str, small_batch: bool = False, parts: int | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Upsert batch by batch, every state kept; report the collection after each batch.
 
-    State ``b`` is written to its own folder before batch ``b + 1`` reads it.
-    All batches are first reduced per (batch, id) in one pass and stored
-    partitioned by batch, so each step reads only its own slice.  The job
-    folder depends only on the input, so a rerun after a stop skips the
-    states already committed.  The report is computed once at the end:
-    documents per state come from the written states; an id is inserted by
-    batch ``b`` when ``b`` is its first batch and it was not stored before,
-    which is exactly "absent from state ``b - 1``".
+    The collection is stored in parts by id.  A batch rewrites the parts it touches; a state shares all others with the
+    one before.  All batches are reduced per id once, up front.  A rerun over unchanged tables finds the states of an
+    earlier, stopped run and goes on at the first missing one.  The driver loops over batch numbers, never over rows.
     """
-    batch = artist_batch(spark, tables)
-    root = stable_folder(spark, "apply_batches_in_order", table_path(tables, "doc_writes"),
-                         table_path(tables, "collection_docs"))
-    numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
+    root = root or stable_folder(spark, "apply_batches_in_order", table_path(tables, "doc_writes"),
+                                 table_path(tables, "collection_docs"), str(parts))
     target = artist_target(spark, tables)
-    schema = target.schema
-    reduced_root = f"{root}/reduced"
-    reduced_path = sinks.committed_folder(spark, reduced_root, 0)
-    if reduced_path is None:
-        reduced = W.reduce_by_id(batch, "doc_id", "seq", W.ARTIST_FIELDS, by=["batch_no"])
-        reduced_path = sinks.write_once(spark, reduced_root, 0, reduced, partition_by=["batch_no"])
-    reduced_all = spark.read.parquet(reduced_path)
-    state = target
-    states = {}
-    for b in numbers:
-        folder = sinks.committed_folder(spark, f"{root}/states", b)
-        if folder is None:
-            one = reduced_all.where(F.col("batch_no") == str(b)).drop("batch_no")
-            new_state = W.upsert_reduced(state, one, W.ARTIST_FIELDS, meta=artist_meta(), small_batch=small_batch)
-            folder = sinks.write_once(spark, f"{root}/states", b, new_state)
-        states[b] = folder
-        state = spark.read.schema(schema).parquet(folder)
+    batch = artist_batch(spark, tables)
+    numbers = sorted(r[0] for r in batch.select("batch_no").distinct().collect())
     if not numbers:
         return spark.createDataFrame([], "batch_no int, documents bigint, inserted bigint, updated bigint, rejected bigint")
-    sizes = (spark.read.schema(schema).parquet(*states.values())
-             .groupBy(F.regexp_extract("_metadata.file_path", r"batch=0*([0-9]+)", 1).cast("int").alias("batch_no"))
-             .agg(F.count(F.lit(1)).alias("documents")))
-    sizes = spark.createDataFrame([(b,) for b in numbers], "batch_no int").join(sizes, "batch_no", "left")
+    reduced = W.reduce_by_id(batch, "doc_id", "seq", W.ARTIST_FIELDS, by=["batch_no"])
+    reduced_all = spark.read.parquet(sinks.write_once(spark, f"{root}/reduced", 0, reduced, partition_by=["batch_no"]))
+    collection = PartedCollection(spark, f"{root}/collection", target.schema)
+    done = set(collection.states())
+    if 0 not in done:
+        collection.create(target, parts)
+    before = 0
+    for b in numbers:
+        if b not in done:
+            one = reduced_all.where(F.col("batch_no") == str(b)).drop("batch_no")
+            collection.apply(b, before, one, lambda docs, rows: W.upsert_reduced(
+                docs, rows, W.ARTIST_FIELDS, meta=artist_meta(), small_batch=small_batch))
+        before = b
+    layouts = {b: {f for part, f in collection.layout(b).items() if part >= 0} for b in numbers}
+    folder = F.regexp_extract("_metadata.file_path", r"files/([^/]+/[^/]+)/[^/]+$", 1)
+    counts = {r[0]: r[1] for r in spark.read.schema(target.schema).parquet(*sorted(set().union(*layouts.values())))
+              .groupBy(folder).count().collect()}  # one row per rewritten part
+    sizes = spark.createDataFrame([(b, sum(counts.get("/".join(f.split("/")[-2:]), 0) for f in folders))
+                                   for b, folders in layouts.items()], "batch_no int, documents bigint")
     rows = W.distinct_rows(batch)
     ids = rows.where(F.col("doc_id").isNotNull()).select("batch_no", "doc_id").distinct()
     firsts = ids.groupBy("doc_id").agg(F.min("batch_no").alias("_first"))

@@ -114,6 +114,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, such as a layout or a marker."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is there whole or not at all; an existing one stays and is an error."""
+    fs, p = _fs(spark, path)
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    stream = fs.create(_fs(spark, draft)[1], False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(p) or not fs.rename(_fs(spark, draft)[1], p):
+        raise FileExistsError(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
