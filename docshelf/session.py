@@ -81,6 +81,16 @@ def stable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/{job}/{digest}"
 
 
+def stream_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder that is the same on every run of the stream ``job`` over the same input paths.
+
+    Files that arrive in an input folder don't change it: the stream's checkpoint tells which are new.  An input that is a
+    single file can only be replaced, so it counts with its size and time.
+    """
+    states = [part for path in inputs for part in (path, *([] if is_directory(spark, path) else _files(spark, path)))]
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(chr(0).join(states).encode()).hexdigest()[:16]}"
+
+
 def _files(spark: SparkSession, path: str) -> list[str]:
     """Name, size and time of every file at or below ``path`` (none if nothing is there)."""
     fs, p = _fs(spark, path)
@@ -137,6 +147,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob, sorted."""
+    fs, p = _fs(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docshelf.session import list_children, path_exists
+from docshelf.session import list_children, matching, path_exists
 from docshelf.sources.store import by_partition
 
 
@@ -37,7 +37,7 @@ def write_once(spark: SparkSession, root: str, batch_id: int, df: DataFrame, par
     return folder
 
 
-def _batch_id(folder: str) -> int:
+def batch_number(folder: str) -> int:
     return int(folder.rsplit("batch=", 1)[1].split(".")[0])
 
 
@@ -46,31 +46,37 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
     seen: dict[int, str] = {}
     for n in list_children(spark, root):
         if n.startswith("batch=") and committed(spark, f"{root}/{n}"):
-            seen.setdefault(_batch_id(n), f"{root}/{n}")
+            seen.setdefault(batch_number(n), f"{root}/{n}")
     return [seen[k] for k in sorted(seen)]
 
 
+def read_folders(spark: SparkSession, root: str, folders: list[str], schema) -> DataFrame:
+    """The rows of some micro-batches below ``root``, with the columns of ``schema`` (empty when there are none)."""
+    empty = spark.createDataFrame([], schema)
+    if not folders:
+        return empty
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*empty.columns)
+
+
 def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
     """Union of every committed micro-batch folder (empty when there is none)."""
-    folders = committed_folders(spark, root)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return read_folders(spark, root, committed_folders(spark, root), schema)
 
 
 def committed_folder(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The committed folder of one batch id (its first attempt or a retry), or None."""
-    for f in committed_folders(spark, root):
-        if _batch_id(f) == batch_id:
-            return f
-    return None
+    """The committed folder of one batch id (its first attempt or a retry), or None; other batches are not looked at."""
+    folder = batch_folder(root, batch_id)
+    if committed(spark, folder):
+        return folder
+    retries = matching(spark, f"{folder}.retry-*") if path_exists(spark, folder) else []
+    return next((f for f in retries if committed(spark, f)), None)
 
 
 def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """The committed folder of the highest micro-batch id (below ``before`` when given)."""
     best = None
     for f in committed_folders(spark, root):
-        bid = _batch_id(f)
+        bid = batch_number(f)
         if before is not None and bid >= before:
             continue
         if best is None or bid >= best[0]:
