@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshelf.llm.storage import id_and_text, read_documents
+from docshelf.llm.storage import by_row, id_and_text, read_documents
 
 #: Words of a seed, and of the shortest tile.
 SEED_WORDS = 5
@@ -178,9 +178,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs(doc_id, text)``, all columns, in which no benchmark item is found."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs(doc_id, text)``, all columns, in whose own text no benchmark item is found."""
+    rows = by_row(docs)
+    found = contaminated(rows.select("row", "doc.text"), benchmark, id_col="row").select(F.col("doc_id").alias("row"))
+    return rows.join(found.distinct(), "row", "left_anti").select("doc.*")
 
 
 def documents_with_benchmark(spark: SparkSession, tables: str) -> DataFrame:

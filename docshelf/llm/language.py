@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshelf.llm.storage import id_and_text, read_documents
+from docshelf.llm.storage import by_row, id_and_text, read_documents
 
 UNKNOWN = "und"
 #: Cost of a change of language between two words, in natural-log units.
@@ -148,8 +148,9 @@ def decode(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, penalty: f
     starts, sizes = starts[order], sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts with more than so many words
-    came = np.empty(scores.shape, dtype=np.uint8)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    came = np.empty(scores.shape, dtype=number)
+    stay = np.arange(scores.shape[1], dtype=number)
     value = np.zeros((len(sizes), scores.shape[1]), dtype=np.float64)
     for t in range(longest):
         now, k = value[:active[t]], active[t]
@@ -157,8 +158,8 @@ def decode(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, penalty: f
         switched = now[np.arange(k), best][:, None] - penalty
         came[starts[:k] + t] = np.where(now >= switched, stay, best[:, None])
         value[:k] = np.maximum(now, switched) + scores[starts[:k] + t]
-    labels = np.empty(len(scores), dtype=np.uint8)
-    label = value.argmax(axis=1).astype(np.uint8)
+    labels = np.empty(len(scores), dtype=number)
+    label = value.argmax(axis=1).astype(number)
     for t in reversed(range(longest)):
         at = starts[:active[t]] + t
         labels[at] = label[:active[t]]
@@ -238,8 +239,10 @@ def held_out(id_col: Column) -> Column:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, lang)``, all columns, whose text has words of a language seen in training."""
     model = train(docs.filter(~held_out(docs["doc_id"])))
-    rejected = identify(docs, model).filter(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = by_row(docs)
+    found = identify(rows.select("row", "doc.text"), model, id_col="row")
+    rejected = found.filter(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

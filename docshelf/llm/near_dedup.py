@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshelf.llm.components import components
-from docshelf.llm.storage import id_and_text, read_documents, stored
+from docshelf.llm.storage import by_row, id_and_text, read_documents, stored
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -200,9 +200,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs``, all columns, with the document of the smallest id left of each component."""
-    others = near_duplicates(docs, id_col, text_col, words, radius).filter("component_id <> doc_id")
-    return docs.join(others.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs``, all columns, with one row left of each component: that of the smallest id.
+
+    Rows decide, not ids: of repeated rows one stays, and rows without an id are compared like others.
+    """
+    rows = by_row(docs, id_col)
+    prints = stored(fingerprints(rows.select(F.col("row").alias("doc_id"), F.col("doc").getField(text_col).alias("text")),
+                                 words).withColumnRenamed("doc_id", "row"), "near_dedup")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("row").alias("row")), "near_dedup")
+    grouped = components(links_of(firsts.select("fingerprint", F.col("fingerprint").alias("node")), radius))
+    stays = (firsts.join(grouped, F.col("fingerprint") == F.col("node"), "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias("row")))
+    return rows.join(stays.select("row"), "row", "left_semi").select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

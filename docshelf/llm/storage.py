@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_row(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``doc, row`` for every row: all its columns, and a key of its own, the same whenever the rows are read.
+
+    Keys have the order of the ids, rows without one last, so that null and repeated ids need no care.  They are made of
+    the place in the Parquet files that ``docs`` is read from; other tables are stored first.
+    """
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    try:
+        return docs.select(doc, _row_key(docs[id_col], F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        kept = stored(docs.select(doc, F.monotonically_increasing_id().alias("place")), "rows")
+        return kept.select("doc", _row_key(F.col("doc").getField(id_col), F.lit(0).cast("long"), F.col("place")))
+
+
+def _row_key(doc_id: Column, file: Column, place: Column) -> Column:
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), file.alias("file"), place.alias("place")).alias("row")
+
+
 def parts_of(spark: SparkSession) -> int:
     """How finely this session deals out data; numbering uses as many windows per value."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

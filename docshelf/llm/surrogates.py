@@ -12,10 +12,12 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshelf.functions.json import once
 from docshelf.llm.storage import id_and_text, read_documents, stored
 
-FEMALE = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|госпожа"
-MALE = "Mr|Monsieur|Herr|Señor|Sr|Господин|господин"
+FEMALE = "Mrs|MRS|Ms|MS|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|госпожа"
+#: Titles that tell no gender are here too: their given names get endings as after "Mr".
+MALE = "Mr|MR|Dr|DR|Prof|Monsieur|Herr|Señor|Sr|Господин|господин"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*(?<=[.][A-Za-z]{2,24})"
 #: What can stand between two digits of a phone number.
 GAP = r"\)?(?: / |[ \u00a0\u202f./\u2010-\u2013-])?\(?"
@@ -34,7 +36,7 @@ SOCIAL = r"(?<!\w)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)"
 #: Initials, and small words within a name, both before another name.
 MINOR = (r"(?:(?:\p{Lu}\.?(?:-?\p{Lu}\.)*|(?:van|von|vom|zu|zur|zum|de|del|della|di|da|dos|du|af|av|bin|ibn)"
          r"(?: (?:der|den|dem|la|las|los|le|het|ter|ten))?) )*+")
-NAME = rf"{MINOR}(?:\p{{L}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}'-]+"
+NAME = rf"{MINOR}(?:\p{{L}}['’])?\p{{Lu}}(?:[\p{{L}}\p{{M}}-]|'(?!s\b))+"
 #: What tells a given name from initials and small words.
 GIVEN = r"\p{Lu}[\p{L}\p{M}'-]*\p{L}$"
 #: A title and any number of names, of which the last is the surname.
@@ -42,6 +44,9 @@ PERSON = (rf"(?<!\w)(?:{FEMALE}|{MALE})\.? {NAME}"
           rf"(?: (?!(?:{FEMALE}|{MALE}|Jr|II|III|IV)\b){NAME})*+")
 ENTITY = f"(?U:{PERSON})|{EMAIL}|{PHONE}|{SOCIAL}|{CARD}|{ADDRESS}|{NATIONAL}"
 
+#: Kinds whose identity is a sequence of digits.
+NUMBERS = ["phone", "national", "card", "social"]
+
 #: Syllables of invented names, one for each hexadecimal digit, by script.
 SYLLABLES = {
     "latin": "ba ke lo mi nu ra se to vi da fe go li ma no ru".split(),
@@ -66,7 +71,7 @@ def kind_of(value: Column) -> Column:
 
 def identity(kind: Column, value: Column) -> Column:
     """What all spellings of an entity have in common: digits, the lower-case address, or the lower-case surname."""
-    return (F.when(kind.isin("phone", "national", "card", "social"), F.regexp_replace(value, "[^0-9]", ""))
+    return (F.when(kind.isin(NUMBERS), F.regexp_replace(value, "[^0-9]", ""))
             .when(kind == "person", F.concat(F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic ").otherwise("latin "),
                                              F.lower(F.regexp_extract(value, r"(\S+)$", 1))))
             .otherwise(F.lower(value)))
@@ -104,11 +109,29 @@ def _name(digits: Column, script: str, syllables: Column | int, ending: str = ""
     return F.initcap(F.concat(F.array_join(parts, ""), F.lit(ending)))
 
 
+def moved_number(key: Column, kind: Column, head: Column, tail: Column) -> Column:
+    """``head`` with other digits after it than ``tail``: a keyed permutation of all numbers of this form.
+
+    Each half of the digits is moved on by a hash of the other one; the second half always changes.
+    """
+    def moved(half: Column, by: Column, least: int) -> Column:
+        size = F.pow(F.lit(10), F.length(half)).cast("long")
+        step = F.conv(F.substring(F.sha2(F.concat_ws("\x1f", key, kind, head, F.length(half), by), 256), 1, 15), 16, 10)
+        step = F.pmod(step.cast("long"), size - least) + least
+        return F.lpad(F.pmod(half.cast("long") + step, size).cast("string"), F.length(half), "0")
+
+    first = F.floor(F.length(tail) / 2).cast("int")
+    left, right = F.substr(tail, F.lit(1), first), F.substr(tail, first + 1)
+    return F.when(first > 0, once(moved(left, right, 0), lambda new: F.concat(head, new, moved(right, new, 1)))).otherwise(
+        F.concat(head, moved(tail, F.lit(""), 1)))
+
+
 def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Column:
     """A keyed replacement for an identity; every attempt gives another one, from a space that grows in the end."""
     hashed = F.sha2(F.concat_ws("\x1f", key, kind, who, attempt), 512)
     digits = F.translate(hashed, "abcdef", "012345")
-    code = F.length(F.when(kind == "phone", F.regexp_extract(who, CODE, 0)).otherwise(F.regexp_extract(who, "^0?", 0)))
+    code = F.length(F.when(kind == "phone", F.regexp_extract(who, CODE, 0))
+                    .when(kind == "national", F.regexp_extract(who, "^0?", 0)).otherwise(""))
     letters = F.translate(hashed, "0123456789", "ghijklmnop")
     stem = F.length(F.regexp_extract(who, r"^(.*)\.", 1))
 
@@ -125,10 +148,9 @@ def replacement(key: Column, kind: Column, who: Column, attempt: Column) -> Colu
         for (script, gender), ending in ENDINGS.items()])
     octets = [F.conv(F.substring(hashed, i, 2), 16, 10) for i in (1, 3, 5, 7)]
     return (F.when(kind == "email", email).when(kind == "given", given).when(kind == "address", F.concat_ws(".", *octets))
-            .when(kind.isin("phone", "national"), F.concat(F.substr(who, F.lit(1), code), F.substr(digits, F.lit(1), F.length(who) - code)))
+            .when(kind.isin(NUMBERS), moved_number(key, kind, F.substr(who, F.lit(1), code), F.substr(who, code + 1)))
             .when(kind == "person", F.when(who.startswith("latin"), F.concat(F.lit("latin "), F.lower(_name(hashed, "latin", attempt + 3))))
-                  .otherwise(F.concat(F.lit("cyrillic "), F.lower(_name(hashed, "cyrillic", attempt + 3)))))
-            .otherwise(F.substr(digits, F.lit(1), F.length(who))))
+                  .otherwise(F.concat(F.lit("cyrillic "), F.lower(_name(hashed, "cyrillic", attempt + 3))))))
 
 
 def spelled(key: str, kind: Column, value: Column, names: Column) -> Column:
@@ -149,16 +171,21 @@ def spelled(key: str, kind: Column, value: Column, names: Column) -> Column:
                 .when(old.rlike(GIVEN), first).otherwise(F.translate(old, *moved_initials(key))))
 
     person = F.array_join(F.transform(words, word), " ")
-    return (F.when(kind.isin("phone", "national", "card", "social"), number).when(kind == "person", person)
+    return (F.when(kind.isin(NUMBERS), number).when(kind == "person", person)
             .when(value == F.upper(value), F.upper(new)).otherwise(new))
 
 
 def replacements(entities: DataFrame, key: Column) -> DataFrame:
-    """``kind, who, new`` for the distinct ``entities(kind, who)``: one replacement each, none of them shared or real.
+    """``kind, who, new`` for the distinct ``entities(kind, who)``: one replacement each, and none of them shared.
 
-    Of identities whose replacements clash, the first keeps its own and the others try again, until none clash.
+    Numbers are permuted among all of their form, which can't clash; a replacement may be another one's real number, since
+    a form may have no others.  Of other identities whose replacements clash with each other or a real one, the first keeps
+    its own and the others try again, until none clash.
     """
-    known = stored(entities.distinct(), "surrogates")
+    entities = stored(entities.distinct(), "surrogates")
+    numbers = entities.filter(F.col("kind").isin(NUMBERS))
+    numbers = numbers.withColumn("new", replacement(key, F.col("kind"), F.col("who"), F.lit(0)))
+    known = entities.filter(~F.col("kind").isin(NUMBERS))
     table = known.withColumn("attempt", F.lit(0))
     while True:
         table = stored(table.withColumn("new", replacement(key, F.col("kind"), F.col("who"), F.col("attempt"))),
@@ -168,7 +195,7 @@ def replacements(entities: DataFrame, key: Column) -> DataFrame:
         checked = table.join(owners, ["kind", "new"]).join(real, ["kind", "new"], "left")
         clash = F.col("real").isNotNull() | (F.col("owner") != F.col("who"))
         if checked.filter(clash).isEmpty():
-            return table.drop("attempt")
+            return table.drop("attempt").unionByName(numbers)
         table = checked.select("kind", "who", (F.col("attempt") + clash.cast("int")).alias("attempt"))
 
 

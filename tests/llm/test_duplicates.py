@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from docshelf.llm import near_dedup
 from docshelf.llm.components import components
-from docshelf.llm.exact_dedup import exact_duplicates, without_exact_duplicates
+from docshelf.llm.exact_dedup import document_copies, exact_duplicates, without_exact_duplicates
 from tests.llm.helpers import ODD, by_id, documents
 
 
@@ -32,6 +34,7 @@ def test_exact_odd_rows(spark):
     result = exact_duplicates(docs).collect()
     assert len(result) == len(ODD)
     assert {r.doc_id: r.keep_id for r in result} == {1: 3, 2: 3, 3: 3, 4: 5, 5: 5, 6: 6, 7: 7, None: None}
+    assert sum(r.kept for r in result) == 5
     kept = without_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 6, 7]
@@ -118,3 +121,31 @@ def test_near_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 4, 6, 7, None}
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
+
+
+#: Repeated rows, two texts under one id, rows without an id, and copies among all of them.
+REPEATED = [(1, "one text here"), (1, "one text here"), (2, "one text here"), (2, "a text of its own"), (None, "no id"),
+            (None, "no  id"), (None, "one text here")]
+
+
+def test_query_has_a_row_for_every_row(spark, tmp_path):
+    documents(spark, REPEATED).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_copies(spark, str(tmp_path)).collect()
+    digest = {t: hashlib.sha256("".join(t.split()).encode()).hexdigest() for _, t in REPEATED}
+    assert sorted((r.doc_id or 0, r.text_sha256) for r in rows) == sorted((i or 0, digest[t]) for i, t in REPEATED)
+    assert sum(r.kept for r in rows) == 3
+    assert {(r.text_sha256, r.keep_id, r.group_size) for r in rows} == {
+        (digest["one text here"], 1, 4), (digest["a text of its own"], 2, 1), (digest["no id"], None, 2)}
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize("keep_one", [without_exact_duplicates, near_dedup.without_near_duplicates])
+def test_filters_decide_by_row(spark, tmp_path, keep_one, stored):
+    docs = documents(spark, REPEATED)
+    if stored:
+        docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+        docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, "".join(r.text.split())) for r in kept.collect()) == [
+        (0, "noid"), (1, "onetexthere"), (2, "atextofitsown")]

@@ -96,3 +96,10 @@ def test_terms_do_not_depend_on_neighbouring_texts():
     texts = ["same", "same same", None, "A!! b", "b"]
     together = quality.term_counts(texts, classes)
     assert (together == np.concatenate([quality.term_counts([t], classes) for t in texts])).all()
+
+
+def test_more_languages_than_a_byte_holds():
+    scores = np.full((900, 300), -5.0)
+    scores[np.arange(900), np.arange(900) // 3] = 0.0
+    labels = language.decode(scores, np.arange(0, 900, 3), np.full(300, 3), 2.0)
+    assert labels.tolist() == [i // 3 for i in range(900)]

@@ -6,6 +6,8 @@ import random
 import re
 import textwrap
 
+from pyspark.sql import functions as F
+
 from docshelf.llm import decontamination, licences, secret_scan, surrogates
 from docshelf.llm.licence_texts import FULL_TEXTS, KNOWN
 from tests.llm.helpers import ODD, by_id, documents
@@ -203,3 +205,20 @@ def test_surrogates_odd_rows(spark):
     texts = {r.doc_id: r.text for r in rows}
     assert texts[1] is None and texts[2] == "" and texts[4] == "plain words here" and "x@" not in texts[8]
     assert surrogates.with_surrogates(docs.limit(0), "key").count() == 0
+
+
+def test_full_space_of_numbers(spark):
+    numbers = [f"+350{n:04d}" for n in range(6000)]  # made up: more than half of all numbers of this form
+    table = surrogates.replacements(spark.createDataFrame([("phone", n[1:]) for n in numbers], "kind string, who string"),
+                                    F.lit("key"))
+    new = {r.who: r.new for r in table.collect()}
+    assert len(new) == len(set(new.values())) == 6000
+    assert all(b.startswith("350") and len(b) == 7 and a != b for a, b in new.items())
+
+
+def test_possessives_and_other_titles(spark):
+    # Made-up people for the test.
+    text = "Mr Smith's car. Mr Smith left. MR Smith, Dr. Smith and Prof. Smith came."
+    got = surrogates.with_surrogates(documents(spark, [(1, text)]), "key").first().text
+    new = got.split()[1].split("'")[0]
+    assert got == text.replace("Smith", new) and new != "Smith"
