@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
@@ -47,7 +47,10 @@ def parse(text) -> Column:
 
     The parser stops after the first complete value, so the text is read as the first item of a list whose last item
     must be a marker.  ``5.0`` stays a fraction: a decimal would lose its zeros and read as the integer 5.
+
+    Of a key that an object repeats, the last value counts.  Spark takes that rule from the session, where it is set here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _col(text)
     text = F.when(text.contains(".0"), F.regexp_replace(text, _WHOLE_FRACTION, "$1E0")).otherwise(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"\\u0001end"]')))

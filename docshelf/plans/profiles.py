@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshelf.functions import json as J
+from docshelf.functions.dates import utc_format
 from docshelf.operators import documents as O
 from docshelf.operators.bulk import hits_to_rows
 from docshelf.operators.writes import distinct_rows
@@ -40,7 +41,7 @@ def artist_profiles_from_albums(spark: SparkSession, tables: str) -> DataFrame:
 def daily_artist_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """One metrics document per artist and day; its id is made of both, so a repeated load replaces it."""
     rows = distinct_rows(artist_batch(spark, tables).where(F.col("doc_id").isNotNull()))
-    day = F.to_date(F.coalesce("event_time", "received_at"))
+    day = utc_format(F.coalesce("event_time", "received_at"), "yyyy-MM-dd").cast("date")
     docs = rows.groupBy(F.col("doc_id").alias("artist"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("updates"), F.sum(F.coalesce("plays", F.lit(0))).alias("plays"),
         F.max_by("name", F.when(F.col("name").isNotNull(), F.col("seq"))).alias("name"))

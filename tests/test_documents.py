@@ -216,3 +216,10 @@ def test_user_routing_code(spark):
     assert [r[0] for r in df.select(target).collect()] == ["media-music", "media-unsorted", "media-unsorted"]
     assert [r[0] for r in df.select(R.routing_rejects("media/{media_type}")).collect()] == [None, "empty_target",
                                                                                          "missing_field"]
+
+
+def test_last_of_repeated_keys_counts(spark):
+    df = spark.createDataFrame([('{"a": 1, "b": {"c": 1, "c": 2}, "a": 2}',)], "body string").withColumn("v", J.parse("body"))
+    row = df.select(J.kind("v"), J.as_string(J.get("v", "a")), J.as_string(J.get("v", "b", "c")),
+                    O.split_mapped_keys(F.col("v"), ["a"])[0]).first()
+    assert tuple(row) == ("object", "2", "2", ["a"])

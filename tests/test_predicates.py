@@ -121,3 +121,18 @@ def test_prune_globs_keeps_ancestors(spark):
     assert rows["3"].tracks == []
     only_links = prune_globs(df, includes=["links"], keep=["_id"])
     assert only_links.columns == ["_id"]
+
+
+def test_dotted_capital_i_belongs_to_its_word(spark):
+    texts = spark.createDataFrame([("İgold İharbor",), ("i gold harbor",), ("DİYAR",)], "t string")
+
+    def found(predicate):
+        return [bool(r[0]) for r in texts.select(predicate).collect()]
+
+    assert found(P.match("t", "gold")) == [False, True, False]
+    assert found(P.prefix("t", "Gold")) == [False, True, False]
+    assert found(P.match("t", "İGOLD")) == [True, False, False]
+    assert found(P.prefix("t", "i")) == [True, True, False]
+    assert found(P.suffix("t", "İyar")) == [False, False, True]
+    assert found(P.contains("t", "yar")) == [False, False, True]
+    assert found(P.match_any("t", ["diyar", "Dİyar"])) == [False, False, True]
