@@ -148,9 +148,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a glob, sorted."""
+    """Paths of the entries of a folder that match a glob, sorted."""
     fs, p = _fs(spark, pattern)
-    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+    return sorted(f"{pattern.rsplit('/', 1)[0]}/{s.getPath().getName()}" for s in fs.globStatus(p) or [])
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
