@@ -1,12 +1,13 @@
 """Balanced label propagation: shards of equal size that keep linked documents together.
 
-Every document starts in some shard.  Round by round, linked documents ask to move to the shard where most of their
-neighbours are.  As many may enter a shard as leave it; documents without links make room.
+Documents start group by group, the largest groups first, so that only groups at the border of two shards are cut.
+Round by round, linked documents then ask to move to the shard where most of their neighbours are.  As many may enter a
+shard as leave it; documents without links make room.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshelf.llm.storage import numbered, parts_of, read_documents, stored
@@ -50,6 +51,41 @@ def evening_moves(moves: dict[tuple[int, int], int], shards: int) -> dict[tuple[
     return evening
 
 
+def first_places(rows: DataFrame, keyed: DataFrame, shards: int) -> DataFrame:
+    """``row, shard, linked``: all rows in order of their groups, cut into shards of equal size.
+
+    A row's group is the least of its keys by hash.  Groups larger than a shard come first, rows without links last.
+    Only groups that a border cuts, fewer than there are shards, and the rows without links are numbered row by row.
+    """
+    parts = parts_of(rows.sparkSession)
+    labels = keyed.groupBy("row").agg(F.min(F.xxhash64("key")).alias("group"))
+    labelled = stored(rows.select("row").join(labels, "row", "left"), "sharding")
+    total = labelled.count()
+    groups = labelled.groupBy("group").agg(F.count("*").alias("members")).withColumn(
+        "part", F.when(F.col("group").isNull(), parts + 1).when(F.col("members") * shards > total, 0)
+        .otherwise(F.pmod("group", F.lit(parts)) + 1))
+    groups = stored(groups, "sharding")
+    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
+    starts = groups.groupBy("part").agg(F.sum("members").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(in_order), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("before") + F.coalesce(F.sum("members").over(within), F.lit(0))
+
+    def shard(position: Column) -> Column:
+        return F.floor(position * shards / max(total, 1)).cast("int")
+
+    placed = stored(groups.join(starts, "part").select("group", "members", first.alias("first")).select(
+        "group", "first", shard(F.col("first")).alias("shard"),
+        (shard(F.col("first")) < shard(F.col("first") + F.col("members") - 1)).alias("cut")), "sharding")
+    whole = labelled.join(placed.filter("NOT cut AND group IS NOT NULL"), "group").select("row", "shard")
+    cut = F.broadcast(placed.filter("cut OR group IS NULL").select("group", "first"))  # as many rows as shards at most
+    single = labelled.join(cut, labelled["group"].eqNullSafe(cut["group"])).select("row", "first")
+    single = numbered(single, ["first"], F.pmod(F.xxhash64("row"), F.lit(parts)), [F.col("row")], "turn")
+    every = whole.unionByName(single.select("row", shard(F.col("first") + F.col("turn")).alias("shard")))
+    linked = labels.select("row", F.lit(True).alias("linked"))
+    return every.join(linked, "row", "left")
+
+
 def assign_shards(docs: DataFrame, links: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to the rows of ``docs``.
 
@@ -67,8 +103,7 @@ def assign_shards(docs: DataFrame, links: Column, shards: int = SHARDS, rounds:
     keyed = rows.select("row", F.explode(F.array_distinct("links")).alias("key")).filter("key IS NOT NULL")
     shared = keyed.groupBy("key").count().filter("count > 1").select("key")
     keyed = stored(keyed.join(shared, "key", "left_semi"), "sharding")
-    places = stored(rows.select("row", F.pmod("row", F.lit(shards)).cast("int").alias("shard"))
-                    .join(keyed.select("row", F.lit(True).alias("linked")).distinct(), "row", "left"), "sharding")
+    places = stored(first_places(rows, keyed, shards), "sharding")
     full: set[int] = set()
     for _ in range(rounds):
         votes = keyed.join(places, "row").groupBy("key").agg(*[
@@ -91,7 +126,8 @@ def assign_shards(docs: DataFrame, links: Column, shards: int = SHARDS, rounds:
         if not any(moves.values()):
             if not wanted or full >= {to for _, to in wanted}:
                 break
-        full |= {to for (start, to), n in wanted.items() if moves[start, to] < n}
+        refused = {to for (start, to), n in wanted.items() if moves[start, to] < n}
+        full = refused if any(moves.values()) else full | refused  # a move can make room elsewhere
         ranges = [(start, to, 0, n, to) for (start, to), n in moves.items() if n]
         begin = dict.fromkeys(range(shards), 0)
         for (start, to), n in evening_moves(moves, shards).items():

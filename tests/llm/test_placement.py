@@ -88,6 +88,13 @@ def test_group_larger_than_a_shard(spark):
     assert len(groups["copy"]) <= 4
 
 
+def test_one_large_group_among_many_pairs(spark):
+    docs = documents(spark, [(i, "copy" if i < 800 else f"pair {i // 2}") for i in range(2400)])
+    sizes, groups = shards_of(sharding.assign_shards(docs, F.array("text")))
+    assert set(sizes.values()) == {300} and len(groups.pop("copy")) <= 4
+    assert sum(len(s) > 1 for s in groups.values()) <= 7  # one for each border between shards
+
+
 def test_documents_with_several_links(spark):
     rows = [(i, f"t{i}") for i in range(160)]  # sixteen rings of ten documents, linked to their neighbours
     ring = F.expr("doc_id div 10 * 100")
