@@ -69,6 +69,16 @@ FULL_TEXTS = [
     for text in (body, f"{title}\n\n{body}")
 ]
 
+#: Headers of source files under a GNU licence: the paragraph that names it, by licence and version.
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General
+Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version."""
+FULL_TEXTS += [
+    (f"{short}-{version}", _GNU_HEADER.format(work=work, name=name, version=version))
+    for short, name, versions in (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",)))
+    for version in versions for work in ("program", "library")
+]
+
 #: The part after a licence's terms that tells how to use it, which many copies leave out.
 _HOW_TO = re.compile(r"^[ \t]*(?:(?:appendix|addendum):[ \t]*)?how to (?:apply|use) (?:these terms|the apache|this license)", re.I | re.M)
 FULL_TEXTS += [
