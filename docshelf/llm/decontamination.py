@@ -25,7 +25,10 @@ COVERAGE = 0.5
 #: Bytes of benchmark text that are sent to every task at once; a larger benchmark is taken in several passes.
 BLOCK_BYTES = 8 << 20
 
-WORD = re.compile(r"[^\W_]+")
+#: Scripts that put no blanks between words: Thai to Tibetan, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: A run of letters and digits, or one character of a script without blanks.
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
 
 
@@ -38,6 +41,8 @@ class Items(NamedTuple):
     #: Sorted hashes of the seeds, and the item of each.
     seeds: np.ndarray
     seed_items: np.ndarray
+    #: Items shorter than a seed: by number of words, the hash of all their words and the items that have it.
+    short: dict[int, dict[int, list[int]]]
 
 
 def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -58,7 +63,11 @@ def prepare(rows: list[tuple[int, str | None]], seed: int) -> Items:
     every = np.concatenate([np.zeros(0, dtype=np.uint64), *hashes])
     owner = np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
     order = np.argsort(every, kind="stable")
-    return Items([i for i, _ in rows], vocabulary, words, every[order], owner[order])
+    short: dict[int, dict[int, list[int]]] = {}
+    for number, item in enumerate(words):
+        if 1 < len(item) < seed:
+            short.setdefault(len(item), {}).setdefault(int(seed_hashes(item, len(item))[0]), []).append(number)
+    return Items([i for i, _ in rows], vocabulary, words, every[order], owner[order], short)
 
 
 def rolling(words: list[int], size: int) -> Iterator[int]:
@@ -104,10 +113,21 @@ def tile(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, i
         marks -= size
 
 
+def short_matches(words: np.ndarray, items: Items) -> Iterator[tuple[int, float, list]]:
+    """Items shorter than a seed whose words all stand in a row, each with its first place."""
+    for size, owners in items.short.items():
+        hashes = seed_hashes(words, size)
+        for at in np.intersect1d(hashes, np.fromiter(owners, np.uint64), return_indices=True)[1]:
+            for number in owners[int(hashes[at])]:
+                if np.array_equal(words[at:at + size], items.words[number]):
+                    yield number, 1.0, [{"start": int(at), "item_start": 0, "words": size}]
+
+
 def matches(text: str, items: Items, seed: int, coverage: float) -> Iterator[tuple[int, float, list]]:
     """Items that tiles of the text cover enough: number of the item, covered share, tiles."""
     known = items.vocabulary
     words = np.array([known.get(w, -1) for w in WORD.findall(text.lower())], dtype=np.int64)
+    yield from short_matches(words, items)
     unknown = np.append(0, np.cumsum(words < 0))
     inside = np.flatnonzero(unknown[seed:] == unknown[:-seed]) if len(words) >= seed else words[:0]
     if not len(inside):
@@ -140,9 +160,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  coverage: float = COVERAGE) -> DataFrame:
     """Return ``doc_id, item_id, coverage, tiles`` for every document and item with enough of the item's words tiled.
 
-    ``tiles`` (``start, item_start, words``) counts words: runs of letters and digits of the lower-cased text.  A tile
-    has ``seed`` words at least, so an item with fewer words is in no document.  Null and empty texts match nothing,
-    null and repeated ids are passed through, and an empty table on either side gives an empty result.
+    ``tiles`` (``start, item_start, words``) counts words of the lower-cased text: runs of letters and digits, and single
+    characters of scripts without blanks.  A tile has ``seed`` words at least.  An item with fewer words is found where
+    all of them stand in a row; a single word tells nothing, so an item of one word is in no document.  Null and empty
+    texts match nothing, null and repeated ids are passed through, and an empty table on either side gives an empty
+    result.
 
     Tasks get the benchmark in blocks of bounded size.  Each block is one pass over the documents, without a shuffle.
     """
