@@ -23,6 +23,10 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Strings that the tests look at: words of an encoding's alphabet, long enough to tell.  An equals sign is padding at
 #: the end of a string only; elsewhere it parts a name from its value, and both are looked at.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Random by design but public: UUIDs.  The tests look at what is left of a string without them.
+IDENTIFIER = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Fa-f])")
+#: Fewest characters that the tests can judge.
+SHORTEST = 20
 #: Encodings from the smallest alphabet up; a string has the first that holds all its characters.
 ENCODINGS = [("hex", "0123456789abcdef"), ("hex", "0123456789ABCDEF"), ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
@@ -47,10 +51,11 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
 def randomness(string: str) -> float:
     """Minus log10 of the probability that a written string passes the tests of randomness as well as this one.
 
-    Strings of digits or of letters of one case count as written: numbers and words have no alphabet to fill.
+    Strings of digits or of letters of one case count as written: numbers and words have no alphabet to fill.  So do
+    UUIDs, with a few characters around them or none.
     """
-    body = string.rstrip("=")
-    if body.isdigit() or body.isalpha() and (body.islower() or body.isupper()):
+    body = IDENTIFIER.sub("", string.rstrip("="))
+    if len(body) < SHORTEST or body.isdigit() or body.isalpha() and (body.islower() or body.isupper()):
         return 0.0
     alphabet = next((a for _, a in ENCODINGS if set(body) <= set(a)), None)
     if not alphabet:

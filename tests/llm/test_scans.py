@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,15 @@ def test_benchmark_in_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    chinese = "春天的早晨老渔夫划着小船穿过安静的湖面去看望住在对岸的朋友"
+    bench = items(spark, [(1, "Where do penguins sleep?"), (2, chinese), (3, "湖边小屋"), (4, "penguins")])
+    docs = documents(spark, [(1, "Tell me: where do penguins sleep, and why?"), (2, f"他说{chinese}。"), (3, "我们住在湖边小屋里"),
+                             (4, "Where penguins sleep do"), (5, "湖边的小屋"), (6, chinese[15:] + "后来" + chinese[:15])])
+    found = {(r.doc_id, r.item_id, r.coverage) for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (6, 2, 1.0)}
+
+
 def test_decontamination_odd_rows(spark):
     docs, bench = documents(spark, ODD), items(spark, [(1, "plain words here and more of them"), (1, None)])
     assert decontamination.contaminated(docs, bench).count() == 0
@@ -106,6 +116,15 @@ def test_random_values_after_an_equals_sign(spark):
     assert [text[s.start:s.end] for s in row.random] == [values[0], values[1], f"{values[2]}==", values[3]]
 
 
+def test_uuids_are_no_secrets(spark):
+    rng = random.Random(3)
+    ids = [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(200)]
+    secret = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))  # made up
+    text = " ".join([*ids, *(i.upper() for i in ids), f"/users/{ids[0]}/files", f"{ids[1]}/{secret}"])
+    row = by_id(secret_scan.secrets_in(documents(spark, [(1, text)])))[1]
+    assert row.known == [] and [text[s.start:s.end] for s in row.random] == [f"{ids[1]}/{secret}"]
+
+
 def test_secrets_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = secret_scan.secrets_in(docs).collect()
@@ -132,6 +151,22 @@ def test_licences_at_any_line_width(spark):
     assert {(i, licence) for i, (licence, _) in enumerate(wrapped)} == found
 
 
+def test_licences_within_other_text(spark):
+    texts = dict(reversed(FULL_TEXTS[:12]))
+    apache = "\n".join(f" * {line}".rstrip() for line in texts["Apache-2.0"].split("\n"))
+    mit = texts["MIT"].split("\n\n")
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any "
+           "later version.\n#\n# It comes without warranty.\n")
+    docs = documents(spark, [
+        (1, "The MIT License (MIT)\n\nCopyright (c) 2021 Made Up\n\n" + texts["MIT"]), (2, f"/*\n{apache}\n */\n\nint main();"),
+        (3, gnu + "\nimport os"), (4, "# A tool\n\nIt does things.\n\n## License\n\n" + texts["MIT"] + "\n\nThanks!"),
+        (5, "\n\n".join([mit[0], "Something else.", *mit[1:]])), (6, mit[0]), (6, "\n\n".join(["x", *mit[1:]]))])
+    found = licences.find_licences(docs, licences.known_licences(spark)).collect()
+    assert {(r.doc_id, r.licence, r.whole_text, r.passage) for r in found} == {
+        (1, "MIT", False, True), (2, "Apache-2.0", False, True), (3, "GPL-2", False, True), (4, "MIT", False, True)}
+
+
 def test_licences_odd_rows(spark):
     docs, known = documents(spark, ODD), licences.known_licences(spark)
     assert licences.find_licences(docs, known).count() == 0
