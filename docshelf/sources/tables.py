@@ -39,6 +39,7 @@ SCHEMAS: dict[str, str] = {
         "span_id bigint, trace_id bigint, parent_id bigint, received_at timestamp, started_at timestamp, "
         "duration_us bigint, service string, operation string, failed boolean, attributes string"
     ),
+    "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
     "template_rules": "position int, path_match string, field_type string",
     "field_mappings": (
         "index_name string, type_name string, field_path string, field_type string, analyzed boolean, "

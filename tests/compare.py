@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["doc_writes", "collection_docs", "raw_json_docs", "geo_docs", "search_pages", "bulk_responses", "tuple_log",
-          "field_mappings", "collection_catalog", "orders", "lineitem", "customer", "part"]
+          "field_mappings", "collection_catalog", "orders", "lineitem", "customer", "part", "events", "spans"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:

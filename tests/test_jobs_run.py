@@ -7,14 +7,14 @@ import os
 
 import pytest
 
-from docshelf.plans import documents, geo, interchange, nested, profiles, routing, scans, search, stats, updates, writes
+from docshelf.plans import activity, documents, geo, interchange, nested, profiles, routing, scans, search, stats, updates, writes
 from docshelf.sources import collections as C
 from docshelf.streaming import jobs as streams
 from docshelf.streaming import live, retries
 
-MODULES = [documents, geo, interchange, nested, routing, scans, search, stats, writes, profiles, updates, streams, live, retries]
+MODULES = [activity, documents, geo, interchange, nested, routing, scans, search, stats, writes, profiles, updates, streams, live, retries]
 HELPERS = {"artist_target", "artist_batch", "upsert_artists", "conformed", "raw_objects", "ingest_lines",
-           "declared_mapping", "save_outputs", "read_stream", "run"}
+           "declared_mapping", "save_outputs", "read_stream", "run", "distinct_spans"}
 
 
 def job_functions():
