@@ -34,6 +34,8 @@ def generated_id(*parts: Column) -> Column:
 #: A fraction whose digits after the point are all zero, with everything before it.  Strings are passed over whole.
 _WHOLE_FRACTION = (r'\G((?:[^"0-9]++|"(?:[^"\\]++|\\.)*+"|[0-9]++(?!\.)|[0-9]++\.[0-9]++(?<!\.0{1,99})|[0-9]++\.0++(?=[eE]))*+'
                    r'[0-9]++\.0)0*+(?![0-9eE])')
+#: A number, with everything since the one before.  Strings are passed over whole.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _END = "\u0001end"
 
 
@@ -129,6 +131,12 @@ def as_string(v) -> Column:
     return F.when(kind(v) == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
+def number_at(text, *keys: str) -> Column:
+    """The number at an object path of a JSON text just as it is written there, so that ``1.50`` keeps its zero."""
+    quoted = F.regexp_replace(_col(text), _NUMBER, '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), key_path(*keys), "string")
+
+
 def as_array(v) -> Column:
     """Array of variants, or null when the value is not an array."""
     return F.try_variant_get(_col(v), "$", "array<variant>")

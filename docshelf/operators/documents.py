@@ -38,11 +38,15 @@ def struct_array(v: Column, fields: dict) -> Column:
     return F.transform(J.wrap_array(v), lambda e: F.struct(*[fn(J.get(e, k)).alias(k) for k, fn in fields.items()]))
 
 
-def path_state(x) -> tuple[Column, Column]:
-    """``(state, value)`` of a value found at a path: absent, null or value; value as text."""
+def path_state(x, number: Column | None = None) -> tuple[Column, Column]:
+    """``(state, value)`` of a value found at a path: absent, null or value; value as text.
+
+    ``number`` may give the text of a number as it was written, which the parsed value no longer tells.
+    """
     x = x if isinstance(x, J.Value) else J.Value(x)
     state = F.when(x.x.isNull(), "absent").when(x.k == "null", "null").otherwise("value")
-    return state, F.when(state == "value", J.as_string(x))
+    text = J.as_string(x) if number is None else F.when(x.k == "number", number).otherwise(J.as_string(x))
+    return state, F.when(state == "value", text)
 
 
 # --- coercion of single values --------------------------------------------

@@ -66,10 +66,18 @@ def existing_only(routed: DataFrame, target: str, known: DataFrame, known_col: s
     return flagged.where("_exists").drop("_exists"), flagged.where(~F.col("_exists")).drop("_exists")
 
 
+def split_assigned(df: DataFrame, *required: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that have all the metadata a write needs, and the others with ``reason``, such as ``missing_parent``."""
+    names = [F.when(F.col(name).isNull(), F.lit(f"missing_{name.lstrip('_')}")) for name in required]
+    flagged = df.withColumn("reason", F.coalesce(*names, F.lit(None).cast("string")))
+    return flagged.where("reason IS NULL").drop("reason"), flagged.where("reason IS NOT NULL")
+
+
 def assign_metadata(df: DataFrame, **fields) -> DataFrame:
     """Set metadata columns (``_id``, ``_parent``, ``_routing``...) from dotted paths, constants or Columns.
 
-    A string is a field path; ``"<value>"`` is a constant; a Column is user code.
+    A string is a field path; ``"<value>"`` is a constant; a Column is user code.  A row without the value gets null;
+    :func:`split_assigned` parts such rows from the others.
     """
     cols = {}
     for name, src in fields.items():

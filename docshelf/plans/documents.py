@@ -132,7 +132,7 @@ def json_paths(spark: SparkSession, tables: str,
     docs, x = J.staged(raw_objects(spark, tables), {f"p{i}": (F.col("v"), tuple(p.split("."))) for i, p in enumerate(paths)})
     entries = []
     for i, p in enumerate(paths):
-        state, value = O.path_state(x[f"p{i}"])
+        state, value = O.path_state(x[f"p{i}"], J.number_at("body", *p.split(".")))
         entries.append(F.struct(F.lit(p).alias("path"), state.alias("state"), value.alias("value")))
     out = docs.select(*LINE_KEY, F.inline(F.array(*entries)))
     return out.distinct()

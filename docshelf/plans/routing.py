@@ -114,6 +114,36 @@ def daily_collection_sizes(spark: SparkSession, tables: str) -> DataFrame:
                                       F.sum(F.octet_length("body")).cast("bigint").alias("bytes"))
 
 
+def ingest_file_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw JSON lines loaded into daily collections, with what became of every row of each file.
+
+    A file's rows are its repeated, quarantined, replaced and stored ones.
+    """
+    from pyspark import StorageLevel
+
+    classified = I.classify_lines(read_table(spark, tables, "raw_json_docs")).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = (classified.where("reason IS NULL").groupBy("_index", "_id")
+            .agg(F.max_by(F.struct("file_name", "body"), F.struct(*I.ARRIVAL_ORDER)).alias("last")).select("_index", "_id", "last.*"))
+    lines = classified.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason"))
+    folder = new_folder(spark, "ingest_file_balance")
+    try:
+        stored = store.write(spark, f"{folder}/collections", docs, ["_index"])
+        lines.write.parquet(f"{folder}/lines")
+    finally:
+        classified.unpersist()
+    lines = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
+    lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason").write.parquet(f"{folder}/quarantine")
+    kinds = ["not_json", "bad_timestamp", "bad_id"]
+    read = lines.groupBy("file_name").agg(
+        F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeated"),
+        *[F.count_if(F.col("reason") == k).alias(k) for k in kinds], F.count_if(F.col("reason").isNull()).alias("accepted"))
+    kept = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("stored"), F.sum(F.octet_length("body")).alias("bytes"))
+    won = F.coalesce("stored", F.lit(0))
+    return read.join(kept, "file_name", "left").select(
+        "file_name", "rows", "repeated", *kinds, (F.col("accepted") - won).alias("replaced"), won.alias("stored"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes"))
+
+
 def write_existing_targets_only(spark: SparkSession, tables: str) -> DataFrame:
     """JSON lines routed to daily collections with creation off: lines to missing targets are refused.
 
@@ -201,6 +231,19 @@ UNION ALL
 SELECT media_type, 'auto-' || substr(sha256(CAST(seq AS VARCHAR)), 1, 32), name, url, plays FROM b WHERE doc_id IS NULL
 """
 
+INGEST_FILE_BALANCE_SQL = f"""
+WITH l AS ({_lines_sql()}),
+     w AS (SELECT arg_max(struct_pack(f := file_name, b := body), struct_pack(r := received_at, f := file_name, n := line_no)) AS w
+           FROM l WHERE reason IS NULL GROUP BY _index, _id),
+     s AS (SELECT w.f AS file_name, count(*) AS stored, sum(strlen(w.b)) AS bytes FROM w GROUP BY ALL),
+     r AS (SELECT file_name, count(*) AS n FROM raw_json_docs GROUP BY ALL)
+SELECT file_name, any_value(r.n) AS rows, any_value(r.n) - count(*) AS repeated, count(*) FILTER (reason = 'not_json') AS not_json,
+       count(*) FILTER (reason = 'bad_timestamp') AS bad_timestamp, count(*) FILTER (reason = 'bad_id') AS bad_id,
+       count(*) FILTER (reason IS NULL) - coalesce(any_value(stored), 0) AS replaced, coalesce(any_value(stored), 0) AS stored,
+       coalesce(any_value(bytes), 0)::BIGINT AS bytes
+FROM l JOIN r USING (file_name) LEFT JOIN s USING (file_name) GROUP BY file_name
+"""
+
 JSON_INGEST_BY_DAY_SQL = f"""
 SELECT _index, _id, arg_max(body, struct_pack(r := received_at, f := file_name, n := line_no)) AS body
 FROM ({_lines_sql()}) WHERE reason IS NULL GROUP BY _index, _id
